@@ -56,13 +56,17 @@ def strip_boilerplate(text: Column) -> Column:
 
 
 def term_candidates(body: Column) -> Column:
-    """Maximal runs of `a`-`z` of at least three letters in the lower-cased body."""
-    return F.regexp_extract_all(F.lower(body), F.lit(f"[a-z]{{{MIN_TERM_LENGTH},}}"), 0)
+    """Maximal runs of `a`-`z` in the lower-cased body, as an array.
+
+    Splitting on non-letters is one regex pass over the text; the pieces still
+    include empty and short runs, which `is_content_word` drops.
+    """
+    return F.split(F.lower(body), "[^a-z]+")
 
 
 def is_content_word(word: Column) -> Column:
-    """True for a term candidate that is not an English stop word."""
-    return ~word.isin(*STOP_WORDS)
+    """True for a run of at least three letters that is not an English stop word."""
+    return (F.length(word) >= MIN_TERM_LENGTH) & ~word.isin(*STOP_WORDS)
 
 
 def word_count_tokens(line: Column) -> Column:

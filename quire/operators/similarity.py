@@ -9,7 +9,8 @@ hot word then spreads over many tasks, each multiplying at most
 `block_size ** 2` postings, while ordinary words keep the single key
 `(word, 0, 0)` and a plain hash join.
 
-Norms travel with the postings, so the cosine needs no join to a norm table.
+Weights are scaled to unit length before pairing, so the cosine needs no join
+to a norm table.
 """
 
 from __future__ import annotations
@@ -35,58 +36,58 @@ def _with_blocks(postings: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def pair_products(postings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """`(book_a, book_b, dot_product, norm_a, norm_b)` for pairs sharing a kept term.
+def pair_sums(postings: DataFrame, value: Column, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """`(book_a, book_b, total)`: the sum of `value` products over shared kept terms.
 
-    `postings` has `(file_name, word, tfidf, norm)` with one row per book and word.
-    `book_a < book_b` in binary order; a book never pairs with itself.
+    `postings` has one row per book and word; `value` is evaluated on it.
+    `book_a < book_b` in binary order and a book never pairs with itself.  Join
+    rows carry only the two names and one double each, which keeps the
+    quadratic part of the work as narrow as possible.
     """
-    blocked = _with_blocks(postings.select("file_name", "word", "tfidf", "norm"), block_size)
+    narrow = postings.select("file_name", "word", value.alias("v"))
+    blocked = _with_blocks(narrow, block_size)
     left = blocked.select(
         "word",
         F.col("block").alias("bi"),
         F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("bj"),
         F.col("file_name").alias("x"),
-        F.col("tfidf").alias("tx"),
-        F.col("norm").alias("nx"),
+        F.col("v").alias("vx"),
     )
     right = blocked.select(
         "word",
         F.explode(F.sequence(F.lit(0), F.col("block"))).alias("bi"),
         F.col("block").alias("bj"),
         F.col("file_name").alias("y"),
-        F.col("tfidf").alias("ty"),
-        F.col("norm").alias("ny"),
+        F.col("v").alias("vy"),
     )
     matched = left.join(right, ["word", "bi", "bj"]).where(
         (F.col("bi") < F.col("bj")) | (F.col("x") < F.col("y"))
     )
-    x_first = F.col("x") < F.col("y")
     oriented = matched.select(
-        F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("book_a"),
-        F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("book_b"),
-        (F.col("tx") * F.col("ty")).alias("product"),
-        F.when(x_first, F.col("nx")).otherwise(F.col("ny")).alias("na"),
-        F.when(x_first, F.col("ny")).otherwise(F.col("nx")).alias("nb"),
-    )
-    return oriented.groupBy("book_a", "book_b").agg(
-        F.sum("product").alias("dot_product"),
-        F.max("na").alias("norm_a"),
-        F.max("nb").alias("norm_b"),
+        F.least("x", "y").alias("book_a"),
+        F.greatest("x", "y").alias("book_b"),
+        (F.col("vx") * F.col("vy")).alias("product"),
     )
+    return oriented.groupBy("book_a", "book_b").agg(F.sum("product").alias("total"))
+
+
+def _unit_weight() -> Column:
+    return F.col("tfidf") / F.col("norm")
 
 
 def pair_dot_products(postings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """`(book_a, book_b, dot_product)` of the truncated vectors."""
-    return pair_products(postings, block_size).select("book_a", "book_b", "dot_product")
+    return pair_sums(postings, F.col("tfidf"), block_size).withColumnRenamed("total", "dot_product")
 
 
 def cosine_similarity(postings: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """`(book_a, book_b, cosine_similarity)`: dot product over the product of norms."""
-    return pair_products(postings, block_size).select(
-        "book_a",
-        "book_b",
-        (F.col("dot_product") / (F.col("norm_a") * F.col("norm_b"))).alias("cosine_similarity"),
+    """`(book_a, book_b, cosine_similarity)`: dot product over the product of norms.
+
+    Weights are divided by their book's norm before pairing, so the pair sum is
+    the cosine itself and no norm table is joined to the pairs.
+    """
+    return pair_sums(postings, _unit_weight(), block_size).withColumnRenamed(
+        "total", "cosine_similarity"
     )
 
 
@@ -109,27 +110,13 @@ def neighbour_scores(postings: DataFrame, queries: DataFrame) -> DataFrame:
     multiplied with the index, so the work is the sum of their posting lengths,
     not the all-pairs product.  A query book never scores against itself.
     """
-    query_terms = postings.join(
+    unit = postings.select("file_name", "word", _unit_weight().alias("w"))
+    query_terms = unit.join(
         queries.select(F.col("query_book").alias("file_name")).distinct(), "file_name"
-    ).select(
-        F.col("file_name").alias("query_book"),
-        "word",
-        F.col("tfidf").alias("tq"),
-        F.col("norm").alias("nq"),
-    )
-    matched = query_terms.join(postings, "word").where(F.col("file_name") != F.col("query_book"))
-    return (
-        matched.groupBy("query_book", F.col("file_name").alias("other_book"))
-        .agg(
-            F.sum(F.col("tq") * F.col("tfidf")).alias("dot_product"),
-            F.max("nq").alias("nq"),
-            F.max("norm").alias("no"),
-        )
-        .select(
-            "query_book",
-            "other_book",
-            (F.col("dot_product") / (F.col("nq") * F.col("no"))).alias("cosine_similarity"),
-        )
+    ).select(F.col("file_name").alias("query_book"), "word", F.col("w").alias("wq"))
+    matched = query_terms.join(unit, "word").where(F.col("file_name") != F.col("query_book"))
+    return matched.groupBy("query_book", F.col("file_name").alias("other_book")).agg(
+        F.sum(F.col("wq") * F.col("w")).alias("cosine_similarity")
     )
 
 
@@ -139,16 +126,13 @@ def similar_books(postings: DataFrame, book: str = "10.txt", n: int = 5) -> Data
     The book keeps at most `k` terms, so its postings are a bounded side that is
     broadcast to the index; the index is scanned once and never shuffled.
     """
+    unit = postings.select("file_name", "word", _unit_weight().alias("w"))
     query_terms = F.broadcast(
-        postings.where(F.col("file_name") == F.lit(book)).select(
-            "word", F.col("tfidf").alias("tq"), F.col("norm").alias("nq")
-        )
+        unit.where(F.col("file_name") == F.lit(book)).select("word", F.col("w").alias("wq"))
     )
-    matched = postings.where(F.col("file_name") != F.lit(book)).join(query_terms, "word")
+    matched = unit.where(F.col("file_name") != F.lit(book)).join(query_terms, "word")
     scores = matched.groupBy(F.col("file_name").alias("other_book")).agg(
-        (F.sum(F.col("tq") * F.col("tfidf")) / (F.max("nq") * F.max("norm"))).alias(
-            "cosine_similarity"
-        )
+        F.sum(F.col("wq") * F.col("w")).alias("cosine_similarity")
     )
     return scores.orderBy(
         _ranking_score(F.col("cosine_similarity")).desc(), F.asc("other_book")

@@ -19,14 +19,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import is_content_word, strip_boilerplate, term_candidates
+from quire.functions.text import END_MARKER, START_MARKER, is_content_word, term_candidates
 
 DEFAULT_TERMS_PER_BOOK = 200
 
 
 def book_bodies(books: DataFrame) -> DataFrame:
-    """`(file_name, body)`: each loaded book without front matter and footer."""
-    return books.select("file_name", strip_boilerplate(F.col("text")).alias("body"))
+    """`(file_name, body)`: each loaded book without front matter and footer.
+
+    The marker positions are computed in their own projections, so each text
+    is searched once for each marker.
+    """
+    rest = F.lit(2147483647)
+    text = F.col("text")
+    located = books.select(
+        "file_name", "text", F.instr(text, START_MARKER).alias("start_at")
+    ).select(
+        "file_name",
+        "text",
+        "start_at",
+        F.instr(text.substr(F.col("start_at"), rest), "\n").alias("line_end"),
+    )
+    cut = F.col("start_at") + F.col("line_end")
+    headless = located.select(
+        "file_name",
+        F.when((F.col("start_at") > 0) & (F.col("line_end") > 0), text.substr(cut, rest))
+        .otherwise(text)
+        .alias("head_cut"),
+    ).select("file_name", "head_cut", F.instr(F.col("head_cut"), END_MARKER).alias("end_at"))
+    body = F.when(
+        F.col("end_at") > 0, F.col("head_cut").substr(F.lit(1), F.col("end_at") - 1)
+    ).otherwise(F.col("head_cut"))
+    return headless.select("file_name", body.alias("body"))
 
 
 def book_terms(books: DataFrame) -> DataFrame:
@@ -97,13 +121,21 @@ def weighted_terms(books: DataFrame, k: int = DEFAULT_TERMS_PER_BOOK) -> DataFra
 
     Equals `top_terms(tfidf(term_frequency(...), idf(...)), k)` with `norm`, the
     Euclidean length of the book's kept weights, attached to every row.  The
-    book total, the rank and the norm share one shuffle on `file_name`.
+    document frequency is a window count over `word` on the term counts, so the
+    books are tokenized once and no join is needed; the book total, the rank
+    and the norm then share one shuffle on `file_name`.
     """
     counts = term_counts(book_terms(books))
-    weights = idf(doc_frequency(counts), book_count(books))
-    joined = counts.join(weights, "word")
+    n_books = book_count(books)
+    doc_freq = F.count(F.lit(1)).over(Window.partitionBy("word"))
+    weighted = counts.select(
+        "file_name",
+        "word",
+        "word_freq",
+        (F.log((n_books + F.lit(1)) / (doc_freq + F.lit(1))) + F.lit(1.0)).alias("idf"),
+    )
     per_book = Window.partitionBy("file_name")
-    with_tf = joined.select(
+    with_tf = weighted.select(
         "file_name",
         "word",
         ((F.col("word_freq") / F.sum("word_freq").over(per_book)) * F.col("idf")).alias("tfidf"),

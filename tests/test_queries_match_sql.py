@@ -87,3 +87,14 @@ def test_book_vectors_flatten_to_top_terms(spark, medium):
         "file_name", F.col("entry.word").alias("word"), F.col("entry.tfidf").alias("tfidf")
     )
     assert_matches(flat, medium, similarity_sql.BOOK_VECTORS_FLAT)
+
+
+def test_folder_queries_match_sql(spark, data_root):
+    from quire.plans import folder, folder_sql
+
+    for name in ("sf0.01", "odd"):
+        path = os.path.join(data_root, name)
+        if not os.path.isdir(path):
+            continue
+        assert_matches(folder.validate_book_files(spark, path), path, folder_sql.VALIDATE_BOOK_FILES)
+        assert_matches(folder.current_books(spark, path), path, folder_sql.CURRENT_BOOKS)
