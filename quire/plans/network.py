@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import authors as au
+from quire.operators import graphs as gr
 from quire.operators import network as nw
 from quire.plans.inputs import loaded_books
 from quire.session import build_session
@@ -86,6 +87,16 @@ def top_out_degree(spark: SparkSession, folder: str) -> DataFrame:
     return nw.top_out_degree(author_degrees(spark, folder), 5)
 
 
+def author_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every author in the five-year influence network."""
+    return gr.influence_rank(_first_years(spark, folder), YEARS, 0.85)
+
+
+def influence_descendants(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of later authors reachable from each author, and the longest chain."""
+    return gr.influence_descendants(_first_years(spark, folder), YEARS)
+
+
 @dataclass
 class NetworkReport:
     """Everything the author network job delivers, as lazy DataFrames."""

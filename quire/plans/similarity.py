@@ -16,11 +16,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.operators import graphs as gr
 from quire.operators import metadata as md
+from quire.operators import sketches as sk
 from quire.operators import similarity as sim
 from quire.operators import tfidf as tf
 from quire.plans.inputs import loaded_books
-from quire.session import build_session
+from quire.session import build_session, shared_folder
 from quire.sources.tables import SIMILARITY_REQUESTS, read_table
 
 QUERY_BOOK = "10.txt"
@@ -169,6 +171,25 @@ def similarity_request_answers(spark: SparkSession, folder: str) -> DataFrame:
     return answer_requests(postings(spark, folder), requests.accepted)
 
 
+def approx_book_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of book length in terms."""
+    return sk.approx_length_quantiles(book_lengths(spark, folder))
+
+
+def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs scoring at least 0.8, found by prefix filtering instead of all pairs."""
+    return gr.similar_pairs_above(postings(spark, folder), 0.8)
+
+
+def similar_book_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of books linked by rounded cosine of at least 0.9."""
+    shared_folder(spark)
+    threshold = 0.9
+    close = gr.similar_pairs_above(postings(spark, folder), threshold - 5e-10)
+    linked = close.where(F.round("cosine_similarity", sim.SCORE_DECIMALS) >= F.lit(threshold))
+    return gr.connected_groups(linked.select("book_a", "book_b"))
+
+
 @dataclass
 class SimilarityReport:
     """Everything the similarity job delivers, as lazy DataFrames."""

@@ -16,6 +16,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.operators import sketches as sk
 from quire.operators import wordcount as wc
 from quire.plans.inputs import line_rows
 from quire.session import build_session, fresh_location
@@ -56,6 +57,16 @@ def corpus_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return wc.corpus_vocabulary(word_counts(spark, folder))
 
 
+def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct words."""
+    return sk.approx_vocabulary_size(wc.raw_words(line_rows(spark, folder)))
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent words from fixed-size per-task summaries."""
+    return sk.approx_top_words(wc.raw_words(line_rows(spark, folder)), 20, 0.001)
+
+
 def _read_input(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return lines_from_table(spark.read.schema(SCHEMAS[TEXT_LINES]).parquet(path))
