@@ -4,10 +4,9 @@ Shuffle plan of `weighted_terms`, the core of every similarity job:
 
 1. `term_counts` aggregates partially in each task, then shuffles on
    `(file_name, word)`; repeated reads of one file name merge here.
-2. `doc_frequency` aggregates `term_counts` on `word`.
-3. The join with `idf` shuffles the term counts on `word`; the IDF side is
-   already partitioned on `word` by step 2, so it does not move again.
-4. One shuffle on `file_name` serves the book total, the top-k rank and the
+2. A window over `word` counts the books of each term (the document
+   frequency), so the IDF needs no separate aggregation or join.
+3. One shuffle on `file_name` serves the book total, the top-k rank and the
    vector norm, which are all windows over the same partitioning.
 
 N, the number of loaded books, enters as a scalar subquery: it is computed once
@@ -120,13 +119,21 @@ def weighted_terms(books: DataFrame, k: int = DEFAULT_TERMS_PER_BOOK) -> DataFra
     """Kept terms with their norms: `(file_name, word, tfidf, norm)`.
 
     Equals `top_terms(tfidf(term_frequency(...), idf(...)), k)` with `norm`, the
-    Euclidean length of the book's kept weights, attached to every row.  The
-    document frequency is a window count over `word` on the term counts, so the
-    books are tokenized once and no join is needed; the book total, the rank
-    and the norm then share one shuffle on `file_name`.
+    Euclidean length of the book's kept weights, attached to every row.  See
+    `kept_terms_from_counts` for the shuffle plan.
+    """
+    return kept_terms_from_counts(term_counts(book_terms(books)), book_count(books), k)
+
+
+def kept_terms_from_counts(
+    counts: DataFrame, n_books: Column, k: int = DEFAULT_TERMS_PER_BOOK
+) -> DataFrame:
+    """Kept terms with norms from term counts and the number of loaded books.
+
+    The document frequency is a window count over `word` on the term counts, so
+    the books are tokenized once and no join is needed; the book total, the
+    rank and the norm then share one shuffle on `file_name`.
     """
-    counts = term_counts(book_terms(books))
-    n_books = book_count(books)
     doc_freq = F.count(F.lit(1)).over(Window.partitionBy("word"))
     weighted = counts.select(
         "file_name",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -11,19 +12,32 @@ import pandas as pd
 TABLES = ("book_files", "text_lines", "similarity_requests", "file_events")
 
 
-def duck(folder: str, sql: str) -> pd.DataFrame:
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(folder: str, sql: str) -> pd.DataFrame:
+    return _connect(folder).execute(sql).df()
+
+
+def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cursor = _connect(folder).execute(sql)
+    return [d[0] for d in cursor.description], cursor.fetchall()
 
 
 def _normal(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, pd.Timestamp):
+        value = value.to_pydatetime()
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float) and math.isnan(value):
         return None
     if hasattr(value, "item"):
@@ -62,9 +76,10 @@ def same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) ->
 
 def assert_matches(spark_df, folder: str, sql: str, rel: float = 1e-9) -> None:
     """The Spark frame and the SQL give the same columns and the same rows."""
-    expected = duck(folder, sql)
+    names, expected = duck_rows(folder, sql)
     actual = spark_df.toPandas()
-    assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+    assert list(actual.columns) == names, (list(actual.columns), names)
     cols = list(actual.columns)
-    ok, why = same_rows(_rows(actual, cols), _rows(expected, cols), rel)
+    expected = [tuple(_normal(v) for v in row) for row in expected]
+    ok, why = same_rows(_rows(actual, cols), expected, rel)
     assert ok, why
