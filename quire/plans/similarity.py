@@ -256,3 +256,18 @@ def main(argv: list[str]) -> int:
 
 if __name__ == "__main__":
     sys.exit(main(sys.argv[1:]))
+
+
+def language_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared language learned from body text and predicted for every book."""
+    from quire.operators.language import language_classifier as classify
+
+    return classify(loaded_books(spark, folder))
+
+
+def book_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each book's topic among eight k-means clusters of the truncated vectors."""
+    from quire.operators.topics import book_topic_clusters as clusters
+
+    shared_folder(spark)
+    return clusters(postings(spark, folder))
