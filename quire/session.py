@@ -33,23 +33,28 @@ def build_session(master: str | None = None, app_name: str = "quire", shuffle_pa
     return builder.getOrCreate()
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state, from `spark.checkpoint.dir`.
 
-    When the session names none (a local run), a fresh folder is made and set
-    as the session's checkpoint folder, so later calls agree on it.
+    Spark checkpoints DataFrames there by itself when the setting is present.
+    When the session names none (a local run), a fresh folder is made once per
+    application and registered as the checkpoint folder of its SparkContext.
     """
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_SETTING, None
-    )
+    context = spark.sparkContext
+    configured = context.getConf().get(CHECKPOINT_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    local = tempfile.mkdtemp(prefix="quire-")
-    spark.conf.set(CHECKPOINT_SETTING, local)
-    spark.sparkContext.setCheckpointDir(os.path.join(local, "rdd"))
-    return local
+    app = context.applicationId
+    if app not in _LOCAL_FOLDERS:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        local = tempfile.mkdtemp(prefix="quire-")
+        context.setCheckpointDir(os.path.join(local, "checkpoints"))
+        _LOCAL_FOLDERS[app] = local
+    return _LOCAL_FOLDERS[app]
 
 
 def fresh_location(spark: SparkSession, kind: str) -> str:
