@@ -77,7 +77,7 @@ def _folders(root):
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, data_root, query, sql):
-    for folder in [os.path.join(data_root, "sf0.01")]:
+    for folder in _folders(data_root):
         assert_matches(query(spark, folder), folder, sql)
 
 
