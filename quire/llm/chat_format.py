@@ -74,7 +74,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """`(conv_id, formatted, loss_spans, intact)`: one row for each conversation.
 
     `turns` has `conv_id`, `turn`, `role` and `text`, one row a turn.  Turns are
-    put in order of `turn`, then role and text; repeated rows stay.  A null role or
+    put in order of `turn`, then role and text, those without a number first; repeated
+    rows stay.  A null role or
     text counts as empty.  Rows with a null `conv_id` form one conversation.
     `intact` says that parsing `formatted` gives the turns back.
     """
