@@ -3,8 +3,8 @@
 * `similar_pairs_above` finds every pair of books with cosine at least a
   threshold by prefix filtering: it scores only pairs that share a term in the
   prefixes of both vectors, and misses none.
-* `connected_groups` labels connected components by iterated min-label
-  propagation, checkpointing each round to cut the lineage.
+* `connected_components` labels the components of any edge list in few rounds,
+  checkpointing each one to cut the lineage; `connected_groups` applies it to books.
 * `influence_rank` and `influence_descendants` use the fact that in the
   influence network all authors of one first year are interchangeable, so both
   reduce to the year histogram (at most 10,000 rows).
@@ -55,38 +55,50 @@ def similar_pairs_above(postings: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("cosine_similarity") >= F.lit(threshold))
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """`(file_name, group_id, group_size)` for every node of an undirected edge list.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`(node, component)` for every node of an undirected edge list `(a, b)`.
 
-    `edges` has `(book_a, book_b)`.  Each round, every node takes the smallest
-    label among itself and its neighbours; at the fixpoint a label is the
-    smallest name of its component.  Rounds stop when no label changes; each
-    round's labels are checkpointed to the shared folder.
+    `component` is the component's smallest node.  Each round links every node's
+    larger neighbours, then its smaller ones, to the smallest node in its reach.
+    That shortens paths as well as it merges stars, so the rounds grow with the
+    logarithm of a component's size, also for long chains.  The edges are
+    saved once in each round, and each step only needs a minimum for each node,
+    which is found before the shuffle.  Both columns must have the same type.
     """
-    both = edges.select(F.col("book_a").alias("src"), F.col("book_b").alias("dst")).unionByName(
-        edges.select(F.col("book_b").alias("src"), F.col("book_a").alias("dst"))
-    )
-    labels = (
-        both.groupBy(F.col("src").alias("node"))
-        .agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
-        ).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where(F.col("moved")).limit(1).count() == 0:
+    edges = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    ).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        larger = both.where(F.col("b") > F.col("a")).join(smallest, "a")
+        linked = larger.select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        roots = linked.groupBy("a").agg(F.min("b").alias("root"))
+        edges = (
+            linked.join(roots, "a")
+            .select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("edge"))
+            .select("edge.*")
+            .where(F.col("a") != F.col("b"))
+            .distinct()
+            .checkpoint()
+        )
+        last, state = state, edges.select(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == last:
             break
-    else:
-        raise RuntimeError(f"labels still moving after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("file_name"), F.col("label").alias("group_id"), "group_size"
+    own = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(own)
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """`(file_name, group_id, group_size)` for every book of a list of similar pairs.
+
+    `edges` has `(book_a, book_b)`; a group's id is its smallest book name.
+    """
+    labels = connected_components(edges.select(F.col("book_a").alias("a"), F.col("book_b").alias("b")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("file_name"), F.col("component").alias("group_id"), "group_size"
     )
 
 
