@@ -8,7 +8,9 @@ and keeps the ids of each distinct cut piece it has seen.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,9 @@ import pyarrow.compute as pc
 
 from quire.llm.word_hashes import text_slices
 
+#: Text that is encoded at once; the more, the fewer look-ups of repeated pieces.
+SLICE_BYTES = 1 << 22
+
 #: A space between white space, or between white space and the text's end, where pre-tokens can reach across a cut.
 WIDE_GAP = r"[\s\x0b\x1c-\x1f\x{85}\pZ] (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
 
@@ -28,7 +33,7 @@ def tokenizer_file(name: str) -> str:
 class Encoder:
     """Encodes string columns with one tokenizer file; remembers up to `remembered` pieces."""
 
-    def __init__(self, path: str, remembered: int = 800_000):
+    def __init__(self, path: str, remembered: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -44,14 +49,15 @@ class Encoder:
 
     def _lookup(self, pieces: list[str]) -> np.ndarray:
         """Row of each piece in the store of known ids; encodes the unknown ones."""
-        rows = np.array([self.rows.get(piece, -1) for piece in pieces], dtype=np.int64)
+        rows = np.fromiter(map(self.rows.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
         unknown = np.flatnonzero(rows < 0)
         if len(unknown):
-            new = list(dict.fromkeys(pieces[i] for i in unknown))
+            new = list(dict.fromkeys(pieces[i] for i in unknown.tolist()))
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.ids = np.concatenate([self.ids, *(np.array(ids, dtype=np.uint32) for ids in encoded)])
-            ends = self.starts[-1] + np.cumsum([len(ids) for ids in encoded])
+            new_ids = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32)
+            self.ids = np.concatenate([self.ids, new_ids])
+            ends = self.starts[-1] + np.cumsum(list(map(len, encoded)))
             self.starts = np.concatenate([self.starts, ends])
             rows[unknown] = [self.rows[pieces[i]] for i in unknown]
         return rows
@@ -66,22 +72,21 @@ class Encoder:
         flat = words.flatten()
         opening = flat.take(pa.array(firsts)).dictionary_encode()
         coded = flat.dictionary_encode()
-        pieces = [" " + word for word in coded.dictionary.to_pylist()] + opening.dictionary.to_pylist()
-        known = self._lookup(pieces)
+        inner = pc.binary_join_element_wise("", coded.dictionary, " ")
+        known = self._lookup(pa.concat_arrays([inner, opening.dictionary]).to_numpy(zero_copy_only=False).tolist())
         rows = known[coded.indices.to_numpy()]
         rows[firsts] = known[len(coded.dictionary) + opening.indices.to_numpy()]
         return rows, firsts
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and each text's number of ids.  A null counts as empty."""
-        ids, counts = [np.empty(0, dtype=np.uint32)], [np.empty(0, dtype=np.int64)]
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """`(first row, ids, counts)` for slices of the texts: all ids in order, and how many each text has.
+
+        A null counts as empty.
+        """
         texts = texts.fill_null("")
-        for row, end in text_slices(texts):
-            part = texts.slice(row, end - row)
-            for some_ids, some_counts in self._encode_slice(part):
-                ids.append(some_ids)
-                counts.append(some_counts)
-        return np.concatenate(ids), np.concatenate(counts)
+        for row, end in text_slices(texts, SLICE_BYTES):
+            parts = list(self._encode_slice(texts.slice(row, end - row)))
+            yield row, np.concatenate([ids for ids, _ in parts]), np.concatenate([counts for _, counts in parts])
 
     def _encode_slice(self, texts: pa.Array):
         odd = np.flatnonzero(pc.match_substring_regex(texts, WIDE_GAP).to_numpy(zero_copy_only=False))

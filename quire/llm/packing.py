@@ -65,12 +65,9 @@ def pack_documents(
         made = TaskContext.get().partitionId() << 32
         names, ids, held = [], [], 0
         for batch in batches:
-            texts = batch.column("text")
-            for row in range(0, len(texts), 256):
-                part, counts = encode(texts.slice(row, 256))
-                ends = np.cumsum(counts)
-                names += batch.column("doc_id").slice(row, 256).to_pylist()
-                ids += [np.append(x, np.uint32(end_id)) for x in np.split(part, ends[:-1])]
+            for row, part, counts in encode(batch.column("text")):
+                names += batch.column("doc_id").slice(row, len(counts)).to_pylist()
+                ids += [np.append(x, np.uint32(end_id)) for x in np.split(part, np.cumsum(counts)[:-1])]
                 held += len(part) + len(counts)
                 if held >= window * capacity:
                     yield place(names, ids, made)

@@ -19,8 +19,8 @@ def encoded_lengths(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path).encode
         for batch in batches:
-            for row in range(0, len(batch), 1024):
-                yield pa.RecordBatch.from_pydict({"n_tokens": encode(batch.column("text").slice(row, 1024))[1]})
+            for _, _, counts in encode(batch.column("text")):
+                yield pa.RecordBatch.from_pydict({"n_tokens": counts})
 
     return documents.select("text").mapInArrow(count, "n_tokens long")
 

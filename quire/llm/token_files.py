@@ -64,10 +64,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
         encode, shard, made = encoder(tokenizer_path).encode, TaskContext.get().partitionId(), 0
         names, counts, ids, held = [], [], [], 0
         for batch in batches:
-            for row in range(0, len(batch), 256):
-                part = batch.slice(row, 256)
-                some_ids, some_counts = encode(part.column("text"))
-                names += part.column("doc_id").to_pylist()
+            for row, some_ids, some_counts in encode(batch.column("text")):
+                names += batch.column("doc_id").slice(row, len(some_counts)).to_pylist()
                 counts += (some_counts + 1).tolist()
                 ids.append(np.insert(some_ids, np.cumsum(some_counts), end_id))
                 held += len(ids[-1])
