@@ -8,8 +8,10 @@ would form, without comparing all pairs:
 2. Shingles get one global order, rare ones first.  Sets that reach the
    threshold must share a shingle in their leading parts, so only these parts are
    joined, and shingles that one set alone has there drop out at once.
-3. In each group of sets that share a leading shingle, all are compared with
-   one of them.  Most copies become connected here at linear cost.
+3. Each group of sets that share a leading shingle is led by one of them.
+   Every set is compared with the leader that it has most of these in common
+   with.  This is repeated with other leaders as long as it adds a tenth to
+   the links, and costs no more than the group's size each time.
 4. Where a shingle still joins several components, the sets meet in tiles of
    one shingle and neighbouring size bands, across components only.
 
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.word_hashes import mix, shingle_sets, text_slices
 from quire.operators.graphs import connected_components
-from quire.session import fresh_location
+from quire.session import fresh_location, remove_folder
 
 BITMAP_BITS = 2048
 #: How many of the most frequent shingles are ranked last; it changes speed, not results.
@@ -131,8 +133,11 @@ def _reaches(overlap: Column | np.ndarray, a: Column | np.ndarray, b: Column | n
     return 100 * overlap >= percent * (a + b - overlap)
 
 
-def linked_pairs(pairs: DataFrame, described: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs `(a, b)` of set ids whose similarity is at least `percent`."""
+def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs `(a, b)` of set ids whose similarity is at least `percent`.
+
+    `known` has one row for each set: `set_id`, one `doc_id` with it, its size `n` and its `bitmap`.
+    """
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,16 +171,13 @@ def linked_pairs(pairs: DataFrame, described: DataFrame, documents: DataFrame, w
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     path = fresh_location(pairs.sparkSession, "shingle-pairs")
-    one = described.groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap")
-    )
     sides = [
-        one.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bitmap").alias(f"bitmap_{x}"))
+        known.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bitmap").alias(f"bitmap_{x}"))
         for x in ("a", "b")
     ]
     pairs = _saved(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(possible, "a long, b long"), f"{path}/possible")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = _saved(described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id").select("doc_id"), f"{path}/wanted")
+    wanted = _saved(known.join(wanted, "set_id").select("doc_id"), f"{path}/wanted")
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
     found = _saved(texts.select("text").mapInArrow(sets, "set_id long, shingles binary"), f"{path}/sets")
     found = found.dropDuplicates(["set_id"])
@@ -200,6 +202,10 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
     named = documents.where(F.col("doc_id").isNotNull())
     described = _saved(describe_sets(documents, width), f"{path}/described")
     known = described.where(F.col("doc_id").isNotNull() & F.col("set_id").isNotNull())
+    sets = known.groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap")
+    )
+    sets = _saved(sets, f"{path}/sets")
     ranked = known.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
     frequent = [row[0] for row in ranked.orderBy(F.desc("count"), "shingle").limit(RANKED_SHINGLES).collect()]
 
@@ -207,17 +213,31 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
     shared = leading.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
     shared = shared.where(F.col("first") != F.col("last")).select("shingle", "first")
     shared = _saved(leading.join(shared, "shingle").distinct(), f"{path}/shared")
+    remove_folder(spark, f"{path}/leading")
+
+    links = split = None
+    found = spark.createDataFrame([], "node long, component long")
+    merging, number, n_links = True, 0, 0
+    while merging:
+        members = shared.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+            "shingle", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
+        )
+        several = members.groupBy("shingle").agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.min(F.struct(F.xxhash64("set_id", F.lit(number)), F.col("set_id").alias("leader"), "component")).alias("lead"),
+        )
+        several = several.where(F.col("low") != F.col("high")).select("shingle", "lead.leader", F.col("lead.component").alias("led"))
+        split = _saved(members.join(several, "shingle"), f"{path}/split-{number}")
+        common = split.where(F.col("component") != F.col("led")).groupBy("leader", "set_id").count()
+        closest = common.groupBy(F.col("set_id").alias("b")).agg(F.max(F.struct("count", "leader"))["leader"].alias("a"))
+        new = linked_pairs(closest.select("a", "b"), sets, named, width, percent)
+        n_new, number = new.count(), number + 1
+        merging, n_links = 10 * n_new > n_links, n_links + n_new
+        if n_new:
+            links = new if links is None else links.unionByName(new)
+            found = connected_components(links)
 
-    with_first = shared.where(F.col("set_id") != F.col("first")).select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-    links = linked_pairs(with_first.distinct(), known, named, width, percent)
-    found = connected_components(links)
-
-    members = shared.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "shingle", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
-    )
-    members = _saved(members, f"{path}/members")
-    split = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    split = members.join(split.where(F.col("low") != F.col("high")).select("shingle"), "shingle")
     band = F.floor(F.log(F.col("n_shingles")) / F.lit(math.log(100 / percent)))
     tiles = split.withColumn("band", band)
     left = tiles.select("shingle", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), F.col("set_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"))
@@ -226,9 +246,9 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
         (F.col("component_a") < F.col("component_b"))
         & _reaches(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent)
     )
-    more = linked_pairs(across.select("a", "b").distinct(), known, named, width, percent)
+    more = linked_pairs(across.select("a", "b").distinct(), sets, named, width, percent)
     if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+        found = connected_components(more if links is None else links.unionByName(more))
 
     grouped = described.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
