@@ -60,3 +60,11 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the shared folder for one run's output or state."""
     return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate rows that the caller made under `fresh_location` and no longer reads."""
+    if not path.startswith(f"{shared_folder(spark)}/"):
+        raise ValueError(f"{path} is not in the shared folder")
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
