@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.network import year_degrees, year_histogram
-from quire.operators.similarity import pair_sums
+from quire.operators.similarity import SCORE_DECIMALS, pair_sums
+from quire.session import saved
 
 # Margin that keeps prefix bounds safe against floating-point rounding.
 _BOUND_SLACK = 1e-9
@@ -36,8 +37,8 @@ def similar_pairs_above(postings: DataFrame, threshold: float) -> DataFrame:
     such pair, and only those candidates get an exact score.
     """
     bound = threshold - _BOUND_SLACK
-    unit = postings.select("file_name", "word", (F.col("tfidf") / F.col("norm")).alias("w"))
-    with_df = unit.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    unit = saved(postings.select("file_name", "word", (F.col("tfidf") / F.col("norm")).alias("w")))
+    with_df = unit.join(unit.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "word")
     to_end = Window.partitionBy("file_name").orderBy(F.desc("df"), F.desc("word")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -55,6 +56,12 @@ def similar_pairs_above(postings: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("cosine_similarity") >= F.lit(threshold))
 
 
+def pairs_from_rounded(postings: DataFrame, threshold: float) -> DataFrame:
+    """All pairs whose cosine, rounded as for ranking, is at least `threshold`."""
+    close = similar_pairs_above(postings, threshold - 10.0**-SCORE_DECIMALS)
+    return close.where(F.round("cosine_similarity", SCORE_DECIMALS) >= F.lit(threshold))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for every node of an undirected edge list `(a, b)`.
 
@@ -65,9 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     saved once in each round, and each step only needs a minimum for each node,
     which is found before the shuffle.  Both columns must have the same type.
     """
-    edges = edges.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).distinct().checkpoint()
+    edges = edges.where(F.col("a") != F.col("b"))
+    edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -75,14 +81,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = both.where(F.col("b") > F.col("a")).join(smallest, "a")
         linked = larger.select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         roots = linked.groupBy("a").agg(F.min("b").alias("root"))
-        edges = (
-            linked.join(roots, "a")
-            .select(F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("edge"))
-            .select("edge.*")
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-            .checkpoint()
-        )
+        to_root = F.explode(F.array("a", "b")).alias("a")
+        edges = linked.join(roots, "a").select(to_root, F.col("root").alias("b"))
+        edges = saved(edges.where(F.col("a") != F.col("b")).distinct())
         last, state = state, edges.select(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == last:
             break
@@ -102,53 +103,34 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     )
 
 
-def _year_rank(damping: float, years: int, tolerance: float):
+def _year_rank(damping: float, years: int):
     def solve(hist: pd.DataFrame) -> pd.DataFrame:
-        if hist.empty:
-            return pd.DataFrame({"year": pd.Series(dtype="int32"), "rank": pd.Series(dtype="float64")})
         hist = hist.sort_values("year")
-        year = hist["year"].to_numpy()
-        count = hist["authors"].to_numpy(dtype="float64")
-        total = count.sum()
-        lo = year.min()
-        span = year.max() - lo + 1
-        dense = np.zeros(span + years + 1)
-        dense[year - lo] = count
-        prefix = np.concatenate([[0.0], np.cumsum(dense)])
-        idx = year - lo
-        out = prefix[np.minimum(idx + years + 1, len(dense))] - prefix[idx + 1]
-        rank = np.full(len(year), 1.0 / total)
-        for _ in range(100_000):
-            mass = np.zeros(span + years + 1)
-            sending = out > 0
-            mass[idx[sending]] = count[sending] * rank[sending] / out[sending]
-            mass_prefix = np.concatenate([[0.0], np.cumsum(mass)])
-            inflow = mass_prefix[idx] - mass_prefix[np.maximum(idx - years, 0)]
-            dangling = float((count[~sending] * rank[~sending]).sum())
-            new = (1 - damping) / total + damping * (inflow + dangling / total)
-            settled = np.abs(new - rank).max() < tolerance
-            rank = new
-            if settled:
-                break
-        return pd.DataFrame({"year": year.astype("int32"), "rank": rank})
+        year, count = hist["year"].to_numpy(), hist["authors"].to_numpy(dtype="float64")
+        first, end = np.searchsorted(year, year - years), np.searchsorted(year, year + years, side="right")
+        authors = np.concatenate([[0.0], np.cumsum(count)])
+        out = authors[end] - authors[np.arange(len(year)) + 1]
+        rank, sent = np.ones(len(year)), np.zeros(len(year) + 1)
+        for i in range(len(year)):
+            rank[i] += damping * (sent[i] - sent[first[i]])
+            sent[i + 1] = sent[i] + (count[i] * rank[i] / out[i] if out[i] else 0.0)
+        return pd.DataFrame({"year": year.astype("int32"), "rank": rank / (rank * count).sum()})
 
     return solve
 
 
-def influence_rank(
-    first_years: DataFrame, years: int = 5, damping: float = 0.85, tolerance: float = 1e-15
-) -> DataFrame:
+def influence_rank(first_years: DataFrame, years: int = 5, damping: float = 0.85) -> DataFrame:
     """`(author, rank)`: PageRank of the influence network, dangling mass spread evenly.
 
     All authors of a first year have the same in- and out-links, so they share
-    one rank, and the power iteration runs on the year histogram (at most
-    10,000 rows, one task) with prefix sums in place of edges.  The ranks
-    are then broadcast back to the authors by year.
+    one rank, found on the year histogram (at most 10,000 rows, one task).
+    Links only lead to later years, so one pass over ascending years gives
+    every rank up to a constant factor, and the ranks are scaled to sum to 1.
+    They are then broadcast back to the authors by year.
     """
     hist = year_histogram(first_years).withColumn("all_years", F.lit(1))
     solved = hist.groupBy("all_years").applyInPandas(
-        lambda pdf: _year_rank(damping, max(years, 0), tolerance)(pdf[["year", "authors"]]),
-        "year int, rank double",
+        lambda pdf: _year_rank(damping, max(years, 0))(pdf[["year", "authors"]]), "year int, rank double"
     )
     return first_years.join(F.broadcast(solved), first_years["first_year"] == solved["year"]).select(
         "author", "rank"

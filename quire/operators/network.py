@@ -24,8 +24,6 @@ from quire.functions.numeric import ratio_half_up
 
 DEFAULT_YEARS = 5
 DEFAULT_SWEEP = (1, 2, 5, 10, 20)
-# Four-digit years give at most this many histogram rows.
-MAX_YEARS = 10_000
 DEFAULT_EDGE_BLOCK = 4096
 
 
@@ -145,45 +143,35 @@ def influence_edges(
 
     The band condition becomes an equi-join: each influencer is repeated for
     each target year `y + 1 .. y + years` and joined on the influenced author's
-    year.  Years with more than `block_size` authors are split into blocks by a
-    hash of the author, and the influencer row is repeated once per block, so a
-    year that holds a large share of all authors spreads over many tasks
-    instead of one.  `sources`, when given, restricts the influencers to a
-    subset of `first_years`.
+    year.  Where a year has more than `block_size` authors, or their influencers are
+    more, each side is split into blocks by a hash of the author and every pair
+    of blocks is a task's share, so no year's edges come from one task.
+    `sources`, when given, are the influencers, in place of all of `first_years`.
     """
     sources = first_years if sources is None else sources
-    if years < 1:
-        return _edge_columns(
-            sources.select(
-                F.col("author").alias("influencer"),
-                F.col("first_year").alias("influencer_year"),
-                F.col("author").alias("influenced"),
-                F.col("first_year").alias("target_year"),
-            ).where(F.lit(False))
-        )
-    blocks = F.broadcast(
-        year_histogram(first_years).select(
-            F.col("year").alias("target_year"),
-            F.greatest(F.lit(1), F.ceil(F.col("authors") / F.lit(block_size))).cast("int").alias("blocks"),
-        )
-    )
-    reaching = sources.select(
+    span = F.sequence(F.col("first_year") + 1, F.col("first_year") + max(years, 1))
+    reaching = sources.where(F.lit(years >= 1)).select(
         F.col("author").alias("influencer"),
         F.col("first_year").alias("influencer_year"),
-        F.explode(F.sequence(F.col("first_year") + 1, F.col("first_year") + years)).alias("target_year"),
-    ).join(blocks, "target_year")
-    reaching = reaching.select(
-        "influencer",
-        "influencer_year",
-        "target_year",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-    )
-    targets = first_years.join(blocks, first_years["first_year"] == blocks["target_year"]).select(
-        F.col("author").alias("influenced"),
-        "target_year",
-        F.pmod(F.xxhash64("author"), F.col("blocks")).cast("int").alias("block"),
+        F.explode(span).alias("target_year"),
     )
-    return _edge_columns(reaching.join(targets, ["target_year", "block"]))
+    targets = first_years.select(F.col("author").alias("influenced"), F.col("first_year").alias("target_year"))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        size = F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int")
+        return rows.groupBy("target_year").agg(size.alias(name))
+
+    split = F.broadcast(blocks(reaching, "from_blocks").join(blocks(targets, "to_blocks"), "target_year"))
+
+    def dealt(rows: DataFrame, author: str, own: str, other: str) -> DataFrame:
+        return rows.join(split, "target_year").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(author), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+        )
+
+    left, right = dealt(reaching, "influencer", "from", "to"), dealt(targets, "influenced", "to", "from")
+    return _edge_columns(left.join(right, ["target_year", "from_block", "to_block"]))
 
 
 def _edge_columns(joined: DataFrame) -> DataFrame:
@@ -196,42 +184,27 @@ def _edge_columns(joined: DataFrame) -> DataFrame:
     )
 
 
-def out_degree(edges: DataFrame) -> DataFrame:
+def out_degree(degrees: DataFrame) -> DataFrame:
     """`(author, out_degree)` for authors with at least one outgoing edge."""
-    return edges.groupBy(F.col("influencer").alias("author")).agg(
-        F.count(F.lit(1)).alias("out_degree")
-    )
+    return degrees.where(F.col("out_degree") > 0).select("author", "out_degree")
 
 
-def in_degree(edges: DataFrame) -> DataFrame:
+def in_degree(degrees: DataFrame) -> DataFrame:
     """`(author, in_degree)` for authors with at least one incoming edge."""
-    return edges.groupBy(F.col("influenced").alias("author")).agg(
-        F.count(F.lit(1)).alias("in_degree")
-    )
+    return degrees.where(F.col("in_degree") > 0).select("author", "in_degree")
 
 
-def earliest_edges(
-    first_years: DataFrame, years: int = DEFAULT_YEARS, n: int = 15
-) -> DataFrame:
+def earliest_edges(first_years: DataFrame, years: int = DEFAULT_YEARS, n: int = 15) -> DataFrame:
     """The first `n` edges by influencer year, then influencer and influenced.
 
-    Only influencers from the earliest years whose edges add up to at least
-    `n` can appear, so edges are generated for those years alone.  The cut-off
-    year comes from the histogram; the result is the same as sorting all edges.
+    Only the first `n` influencers with edges can appear, and of each year's
+    authors only the first `n` by name as influenced, so no other edge is made.
     """
-    degrees = year_degrees(first_years, years)
-    running = F.sum(F.col("authors") * F.col("out_degree")).over(
-        Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    cutoff = (
-        degrees.where(F.col("out_degree") > 0)
-        .select("year", F.coalesce(running, F.lit(0)).alias("before"))
-        .where(F.col("before") < n)
-        .select(F.max("year"))
-        .scalar()
-    )
-    early = first_years.where(F.col("first_year") <= cutoff)
-    edges = influence_edges(first_years, years, sources=early)
+    reach = F.broadcast(year_degrees(first_years, years).where(F.col("out_degree") > 0).select("year"))
+    sources = first_years.join(reach, F.col("first_year") == F.col("year")).drop("year")
+    by_name = Window.partitionBy("first_year").orderBy("author")
+    targets = first_years.withColumn("place", F.row_number().over(by_name)).where(F.col("place") <= n).drop("place")
+    edges = influence_edges(targets, years, sources=sources.orderBy("first_year", "author").limit(n))
     return edges.orderBy("influencer_year", "influencer", "influenced").limit(n)
 
 

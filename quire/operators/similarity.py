@@ -2,9 +2,9 @@
 
 Pairs come from an inverted index: the kept terms joined with themselves on
 `word`.  Its cost is the sum of squared posting-list lengths, and one common
-word can hold a large share of all books.  `pair_products` therefore splits
-every posting list longer than `block_size` into blocks by a hash of the file
-name and joins block `i` with block `j >= i` under the key `(word, i, j)`.  A
+word can hold a large share of all books.  `pair_sums` therefore splits
+every posting list longer than `block_size` into blocks by a hash of the book
+and joins block `i` with block `j >= i` under the key `(word, i, j)`.  A
 hot word then spreads over many tasks, each multiplying at most
 `block_size ** 2` postings, while ordinary words keep the single key
 `(word, 0, 0)` and a plain hash join.
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.session import saved
+
 DEFAULT_BLOCK_SIZE = 2048
 SCORE_DECIMALS = 9
 
@@ -28,47 +30,52 @@ def _ranking_score(score: Column) -> Column:
     return F.round(score, SCORE_DECIMALS)
 
 
-def _with_blocks(postings: DataFrame, block_size: int) -> DataFrame:
-    per_word = Window.partitionBy("word")
-    blocks = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)).over(per_word) / F.lit(block_size)))
-    return postings.withColumn("blocks", blocks.cast("int")).withColumn(
-        "block", F.pmod(F.xxhash64("file_name"), F.col("blocks")).cast("int")
-    )
+def _with_blocks(rows: DataFrame, book: str, block_size: int) -> DataFrame:
+    """Add how many `blocks` a row's word is split into, and the row's own `block`."""
+    long_lists = rows.groupBy("word").count().where(F.col("count") > block_size)
+    long_lists = long_lists.select("word", F.ceil(F.col("count") / F.lit(block_size)).cast("int").alias("blocks"))
+    counted = rows.join(long_lists, "word", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    return counted.withColumn("block", F.pmod(F.xxhash64(book), F.col("blocks")).cast("int"))
 
 
 def pair_sums(postings: DataFrame, value: Column, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """`(book_a, book_b, total)`: the sum of `value` products over shared kept terms.
 
     `postings` has one row per book and word; `value` is evaluated on it.
-    `book_a < book_b` in binary order and a book never pairs with itself.  Join
-    rows carry only the two names and one double each, which keeps the
-    quadratic part of the work as narrow as possible.
+    `book_a < book_b` in binary order and a book never pairs with itself.  Books
+    are numbered first and named again at the end, so that the quadratic part
+    of the work moves two numbers and a weight for each pair.
     """
-    narrow = postings.select("file_name", "word", value.alias("v"))
-    blocked = _with_blocks(narrow, block_size)
+    names = postings.select("file_name").distinct()
+    names = saved(names.select("file_name", F.monotonically_increasing_id().alias("book")))
+    rows = saved(postings.select("file_name", "word", value.alias("v")).join(names, "file_name").drop("file_name"))
+    blocked = _with_blocks(rows, "book", block_size)
     left = blocked.select(
         "word",
         F.col("block").alias("bi"),
         F.explode(F.sequence(F.col("block"), F.col("blocks") - 1)).alias("bj"),
-        F.col("file_name").alias("x"),
+        F.col("book").alias("x"),
         F.col("v").alias("vx"),
     )
     right = blocked.select(
         "word",
         F.explode(F.sequence(F.lit(0), F.col("block"))).alias("bi"),
         F.col("block").alias("bj"),
-        F.col("file_name").alias("y"),
+        F.col("book").alias("y"),
         F.col("v").alias("vy"),
     )
     matched = left.join(right, ["word", "bi", "bj"]).where(
         (F.col("bi") < F.col("bj")) | (F.col("x") < F.col("y"))
     )
-    oriented = matched.select(
-        F.least("x", "y").alias("book_a"),
-        F.greatest("x", "y").alias("book_b"),
-        (F.col("vx") * F.col("vy")).alias("product"),
+    sums = matched.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(
+        F.sum(F.col("vx") * F.col("vy")).alias("total")
+    )
+    named = sums.join(names.select(F.col("book").alias("x"), F.col("file_name").alias("name_x")), "x").join(
+        names.select(F.col("book").alias("y"), F.col("file_name").alias("name_y")), "y"
+    )
+    return named.select(
+        F.least("name_x", "name_y").alias("book_a"), F.greatest("name_x", "name_y").alias("book_b"), "total"
     )
-    return oriented.groupBy("book_a", "book_b").agg(F.sum("product").alias("total"))
 
 
 def _unit_weight() -> Column:
@@ -98,23 +105,25 @@ def top_similar_pairs(similarity: DataFrame, n: int = 20) -> DataFrame:
     ).limit(n)
 
 
-def near_duplicate_books(similarity: DataFrame, threshold: float = 0.95) -> DataFrame:
-    """Pairs whose rounded score reaches `threshold`: copies and revisions under other names."""
-    return similarity.where(_ranking_score(F.col("cosine_similarity")) >= F.lit(threshold))
-
-
-def neighbour_scores(postings: DataFrame, queries: DataFrame) -> DataFrame:
+def neighbour_scores(
+    postings: DataFrame, queries: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
     """`(query_book, other_book, cosine_similarity)` for a set of query books.
 
     `queries` has one column, `query_book`.  Only the query books' postings are
     multiplied with the index, so the work is the sum of their posting lengths,
-    not the all-pairs product.  A query book never scores against itself.
+    not the all-pairs product.  Words with more than `block_size` books are split
+    into blocks on both sides.  A query book never scores against itself.
     """
     unit = postings.select("file_name", "word", _unit_weight().alias("w"))
-    query_terms = unit.join(
-        queries.select(F.col("query_book").alias("file_name")).distinct(), "file_name"
-    ).select(F.col("file_name").alias("query_book"), "word", F.col("w").alias("wq"))
-    matched = query_terms.join(unit, "word").where(F.col("file_name") != F.col("query_book"))
+    blocked = _with_blocks(unit, "file_name", block_size)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    wanted = queries.select(F.col("query_book").alias("file_name")).distinct()
+    query_terms = blocked.join(wanted, "file_name").select(
+        F.col("file_name").alias("query_book"), "word", F.col("w").alias("wq"), F.col("block").alias("bi"), every_block.alias("bj")
+    )
+    index = blocked.select("file_name", "word", "w", every_block.alias("bi"), F.col("block").alias("bj"))
+    matched = query_terms.join(index, ["word", "bi", "bj"]).where(F.col("file_name") != F.col("query_book"))
     return matched.groupBy("query_book", F.col("file_name").alias("other_book")).agg(
         F.sum(F.col("wq") * F.col("w")).alias("cosine_similarity")
     )
@@ -160,13 +169,11 @@ def all_nearest_books(similarity: DataFrame, n: int = 5) -> DataFrame:
     Each pair is read in both directions; the per-book limit is applied inside
     every task before the shuffle, so at most `n` rows per book and task move.
     """
-    both = similarity.select(
-        F.col("book_a").alias("file_name"), F.col("book_b").alias("other_book"), "cosine_similarity"
-    ).unionByName(
-        similarity.select(
-            F.col("book_b").alias("file_name"), F.col("book_a").alias("other_book"), "cosine_similarity"
-        )
+    a, b = F.col("book_a"), F.col("book_b")
+    directions = F.array(
+        F.struct(a.alias("file_name"), b.alias("other_book")), F.struct(b.alias("file_name"), a.alias("other_book"))
     )
+    both = similarity.select(F.explode(directions).alias("pair"), "cosine_similarity").select("pair.*", "cosine_similarity")
     return rank_neighbours(both, "file_name", n).select(
         "file_name", "rank", "other_book", "cosine_similarity"
     )

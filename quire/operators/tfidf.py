@@ -4,8 +4,9 @@ Shuffle plan of `weighted_terms`, the core of every similarity job:
 
 1. `term_counts` aggregates partially in each task, then shuffles on
    `(file_name, word)`; repeated reads of one file name merge here.
-2. A window over `word` counts the books of each term (the document
-   frequency), so the IDF needs no separate aggregation or join.
+2. The document frequency is counted on the same rows, with a partial count
+   in each task, and joined back on `word`.  The join can be broadcast or split, so
+   a word that most books have doesn't end up in one task.
 3. One shuffle on `file_name` serves the book total, the top-k rank and the
    vector norm, which are all windows over the same partitioning.
 
@@ -130,17 +131,11 @@ def kept_terms_from_counts(
 ) -> DataFrame:
     """Kept terms with norms from term counts and the number of loaded books.
 
-    The document frequency is a window count over `word` on the term counts, so
-    the books are tokenized once and no join is needed; the book total, the
-    rank and the norm then share one shuffle on `file_name`.
+    Both readings of the counts come from one shuffle, so the books are
+    tokenized once; the book total, the rank and the norm then share one
+    shuffle on `file_name`.
     """
-    doc_freq = F.count(F.lit(1)).over(Window.partitionBy("word"))
-    weighted = counts.select(
-        "file_name",
-        "word",
-        "word_freq",
-        (F.log((n_books + F.lit(1)) / (doc_freq + F.lit(1))) + F.lit(1.0)).alias("idf"),
-    )
+    weighted = counts.join(idf(doc_frequency(counts), n_books), "word")
     per_book = Window.partitionBy("file_name")
     with_tf = weighted.select(
         "file_name",

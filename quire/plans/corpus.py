@@ -1,9 +1,9 @@
 """Named queries over loaded books: corpus size, header metadata and authors.
 
 `metadata_analysis_job` is the batch job that extracts header metadata and
-reports on it.  Run as a program it prints every report:
+reports on it.  Run as a program it writes the metadata and every report to a new folder:
 
-    python -m quire.plans.corpus CORPUS_FOLDER
+    python -m quire.plans.corpus BOOK_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import authors as au
 from quire.operators import metadata as md
-from quire.plans.inputs import loaded_books
+from quire.plans.inputs import books_in, loaded_books
 from quire.session import build_session
+from quire.sources.sinks import write_reports
 
 
 def load_books(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,18 +142,11 @@ def metadata_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 1:
-        print("usage: python -m quire.plans.corpus CORPUS_FOLDER", file=sys.stderr)
+    if len(argv) != 2:
+        print("usage: python -m quire.plans.corpus BOOK_FOLDER OUTPUT_FOLDER", file=sys.stderr)
         return 2
     spark = build_session(app_name="metadata analysis")
-    report = analyse_metadata(loaded_books(spark, argv[0]))
-    for name in (
-        "corpus_size", "missing_metadata", "books_per_year", "top_release_years",
-        "language_distribution", "most_common_language", "avg_title_length",
-    ):
-        print(name)
-        getattr(report, name).show(50, truncate=False)
-    report.metadata.unpersist()
+    write_reports(analyse_metadata(books_in(spark, argv[0])), argv[1])
     return 0
 
 

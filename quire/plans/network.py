@@ -1,9 +1,9 @@
 """Named queries of the author influence network.
 
 `author_network_job` links authors whose first release years are one to five
-years apart.  Run as a program it prints every report of the job:
+years apart.  Run as a program it writes the edges and every report to a new folder:
 
-    python -m quire.plans.network CORPUS_FOLDER
+    python -m quire.plans.network BOOK_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.operators import authors as au
 from quire.operators import graphs as gr
 from quire.operators import network as nw
-from quire.plans.inputs import loaded_books
+from quire.plans.inputs import books_in, loaded_books
 from quire.session import build_session
+from quire.sources.sinks import write_reports
 
 YEARS = nw.DEFAULT_YEARS
 
@@ -49,12 +50,12 @@ def edge_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def out_degree(spark: SparkSession, folder: str) -> DataFrame:
     """Outgoing edges of each author that has any."""
-    return nw.out_degree(influence_edges(spark, folder))
+    return nw.out_degree(author_degrees(spark, folder))
 
 
 def in_degree(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming edges of each author that has any."""
-    return nw.in_degree(influence_edges(spark, folder))
+    return nw.in_degree(author_degrees(spark, folder))
 
 
 def degree_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,17 +130,11 @@ def analyse_network(books: DataFrame, years: int = YEARS) -> NetworkReport:
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 1:
-        print("usage: python -m quire.plans.network CORPUS_FOLDER", file=sys.stderr)
+    if len(argv) != 2:
+        print("usage: python -m quire.plans.network BOOK_FOLDER OUTPUT_FOLDER", file=sys.stderr)
         return 2
     spark = build_session(app_name="author network")
-    report = analyse_network(loaded_books(spark, argv[0]))
-    for name in (
-        "author_coverage", "author_degrees", "degree_summary", "top_in_degree",
-        "top_out_degree", "earliest_edges", "influence_sweep",
-    ):
-        print(name)
-        getattr(report, name).show(20, truncate=False)
+    write_reports(analyse_network(books_in(spark, argv[0])), argv[1])
     return 0
 
 

@@ -2,9 +2,9 @@
 
 `book_similarity_job` weights every book's terms, keeps the 200 heaviest per
 book and scores every pair of books sharing a kept term.  Run as a program it
-prints the job's side outputs as well:
+writes the pairs, the vectors and every side report to a new folder:
 
-    python -m quire.plans.similarity CORPUS_FOLDER
+    python -m quire.plans.similarity BOOK_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from quire.operators import metadata as md
 from quire.operators import sketches as sk
 from quire.operators import similarity as sim
 from quire.operators import tfidf as tf
-from quire.plans.inputs import loaded_books
+from quire.plans.inputs import books_in, loaded_books
 from quire.session import build_session, shared_folder
+from quire.sources.sinks import write_reports
 from quire.sources.tables import SIMILARITY_REQUESTS, read_table
 
 QUERY_BOOK = "10.txt"
@@ -160,7 +161,7 @@ def all_nearest_books(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of differently named books scoring at least 0.95."""
-    return sim.near_duplicate_books(cosine_similarity(spark, folder), 0.95)
+    return gr.pairs_from_rounded(postings(spark, folder), 0.95)
 
 
 def similarity_request_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,11 +184,7 @@ def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_book_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of books linked by rounded cosine of at least 0.9."""
-    shared_folder(spark)
-    threshold = 0.9
-    close = gr.similar_pairs_above(postings(spark, folder), threshold - 5e-10)
-    linked = close.where(F.round("cosine_similarity", sim.SCORE_DECIMALS) >= F.lit(threshold))
-    return gr.connected_groups(linked.select("book_a", "book_b"))
+    return gr.connected_groups(gr.pairs_from_rounded(postings(spark, folder), 0.9))
 
 
 @dataclass
@@ -239,25 +236,6 @@ def analyse_similarity(
     )
 
 
-def main(argv: list[str]) -> int:
-    if len(argv) != 1:
-        print("usage: python -m quire.plans.similarity CORPUS_FOLDER", file=sys.stderr)
-        return 2
-    spark = build_session(app_name="book similarity")
-    report = analyse_similarity(loaded_books(spark, argv[0]))
-    for name in (
-        "corpus_size", "book_lengths", "top_tf", "top_idf", "top_tfidf", "vector_count",
-        "top_similar_pairs", "similar_books",
-    ):
-        print(name)
-        getattr(report, name).show(20, truncate=False)
-    return 0
-
-
-if __name__ == "__main__":
-    sys.exit(main(sys.argv[1:]))
-
-
 def language_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Declared language learned from body text and predicted for every book."""
     from quire.operators.language import language_classifier as classify
@@ -271,3 +249,16 @@ def book_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
     shared_folder(spark)
     return clusters(postings(spark, folder))
+
+
+def main(argv: list[str]) -> int:
+    if len(argv) != 2:
+        print("usage: python -m quire.plans.similarity BOOK_FOLDER OUTPUT_FOLDER", file=sys.stderr)
+        return 2
+    spark = build_session(app_name="book similarity")
+    write_reports(analyse_similarity(books_in(spark, argv[0])), argv[1])
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main(sys.argv[1:]))

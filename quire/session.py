@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,6 +57,12 @@ def shared_folder(spark: SparkSession) -> str:
     return _LOCAL_FOLDERS[app]
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the checkpoint folder."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the shared folder for one run's output or state."""
     return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex}"

@@ -33,10 +33,10 @@ def load_books(book_files: DataFrame) -> DataFrame:
 def read_book_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of plain-text books as `(file_name, text)`, one row per file.
 
-    Each file is read whole.  Spark's file index skips names starting with `_`
-    or `.`, and a zero-byte file gives no row, matching `load_books`.
+    Each file is read whole, those in subfolders too.  Spark's file index skips
+    names starting with `_` or `.`, and a zero-byte file gives no row, matching
+    `load_books`.  Spark gives names as in a URL; here they are as on disk.
     """
-    raw = spark.read.text(path, wholetext=True)
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
-    ).where(F.col("text") != "")
+    raw = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return raw.select(name.alias("file_name"), F.col("value").alias("text")).where(F.col("text") != "")

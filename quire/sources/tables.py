@@ -34,21 +34,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool | None:
+    """Whether a path is a folder, in any store that Spark reads; None if nothing is there."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(location).isDirectory() if store.exists(location) else None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one corpus table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a narrow scan enough partitions to use the whole cluster.
+def spread(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """The rows dealt over a number of partitions, or as they are if none is given.
 
-    A table stored as one large row group is read by one task, and the regex
-    and tokenizing work that follows would run on a single core.  When the scan
-    already has at least `min_partitions` partitions (the default parallelism),
-    as a large table split over many files does, the frame is returned as it
-    is, so no extra shuffle is paid at scale.
+    Worth it for a small table stored as one row group, which one task reads.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
+    return rows.repartition(partitions) if partitions else rows
