@@ -23,7 +23,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def text_words(text: Column) -> Column:
     """Runs of characters other than space and tab to carriage return."""
-    return F.filter(F.split(text, _SPACE), lambda word: word != "")
+    return F.array_remove(F.split(text, _SPACE), "")
 
 
 def repeated_words(words: Column) -> Column:
@@ -31,13 +31,10 @@ def repeated_words(words: Column) -> Column:
 
     def windows(words: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(words) - 3)
-        hashes = F.transform(
-            places,
-            lambda i: F.struct(
-                F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("window"), i.alias("i")
-            ),
-        )
-        return F.sort_array(hashes)
+        return F.transform(places, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+
+    def numbered(hashes: Column) -> Column:
+        return F.sort_array(F.transform(hashes, lambda window, i: F.struct(window.alias("window"), i.alias("i"))))
 
     def covered(found: Column) -> Column:
         def again(window: Column, i: Column) -> Column:
@@ -49,7 +46,11 @@ def repeated_words(words: Column) -> Column:
             F.array_distinct(F.flatten(F.transform(twice, lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2))))
         )
 
-    return F.when(F.size(words) < 4, F.lit(0)).otherwise(bind(bind(words, windows), covered)).cast("long")
+    def count(hashes: Column) -> Column:
+        different = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(different, F.lit(0)).otherwise(bind(numbered(hashes), covered))
+
+    return F.when(F.size(words) < 4, F.lit(0)).otherwise(bind(bind(words, windows), count)).cast("long")
 
 
 def text_measures(text: Column) -> Column:

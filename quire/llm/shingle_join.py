@@ -35,6 +35,8 @@ from quire.operators.graphs import connected_components
 from quire.session import fresh_location, remove_folder
 
 BITMAP_BITS = 2048
+#: Buckets of document ids among which those of candidate pairs are marked.
+ID_BUCKETS = 1 << 20
 #: How many of the most frequent shingles are ranked last; it changes speed, not results.
 RANKED_SHINGLES = 50_000
 
@@ -154,6 +156,7 @@ def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(needed[batch.column("bucket").to_numpy()]))
             found = [(_set_id(shingles), shingles.tobytes()) for _, shingles in _sets(batch, width) if len(shingles)]
             yield pa.RecordBatch.from_pydict(
                 {
@@ -176,11 +179,15 @@ def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width
         for x in ("a", "b")
     ]
     pairs = _saved(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(possible, "a long, b long"), f"{path}/possible")
+    # Only texts that may be needed have their set made again: those whose id falls in a
+    # marked bucket.  The marks have a fixed size and save a shuffle of all texts.
+    bucket = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BUCKETS)).alias("bucket")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = _saved(known.join(wanted, "set_id").select("doc_id"), f"{path}/wanted")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    found = _saved(texts.select("text").mapInArrow(sets, "set_id long, shingles binary"), f"{path}/sets")
-    found = found.dropDuplicates(["set_id"])
+    marks = known.join(wanted, "set_id").select(bucket).distinct().toArrow().column("bucket")
+    needed = np.zeros(ID_BUCKETS, dtype=bool)
+    needed[marks.to_numpy()] = True
+    texts = documents.select(bucket, "text").mapInArrow(sets, "set_id long, shingles binary")
+    found = _saved(texts, f"{path}/sets").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
     both = pairs.join(found.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a").join(
         found.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b")), "b"
     )
