@@ -90,7 +90,7 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
     if not version:
         return "no version line"
     head_end = data.find(b"\r\n\r\n", version.end() - 2)
-    if head_end < 0:
+    if head_end < 0 or _VERSION.search(data, version.end(), head_end):
         return "headers don't end"
     headers = _fields(data[version.end() : head_end])
     if not headers.get("content-length", "").isdecimal():
