@@ -34,7 +34,6 @@ from quire.llm.word_hashes import mix, shingle_sets, text_slices
 from quire.operators.graphs import connected_components
 from quire.session import fresh_location, remove_folder
 
-BITMAP_BITS = 2048
 #: Buckets of document ids among which those of candidate pairs are marked.
 ID_BUCKETS = 1 << 20
 #: How many of the most frequent shingles are ranked last; it changes speed, not results.
@@ -47,11 +46,20 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, dtype=np.uint8)
-    bits[shingles % np.uint64(BITMAP_BITS)] = 1
+    """A bit for each shingle's hash, in a power of two of bits: two to four for each shingle, 512 at least."""
+    bits = np.zeros(max(512, 2 << len(shingles).bit_length()), dtype=np.uint8)
+    bits[shingles % np.uint64(len(bits))] = 1
     return np.packbits(bits).tobytes()
 
 
+def _overlap_bound(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
+    """The most shingles that sets with these bitmaps and sizes can share; the longer bitmap is folded."""
+    x, y = (np.frombuffer(bitmap, dtype=np.uint8) for bitmap in (a, b))
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(bits.reshape(-1, size)) for bits in (x, y))
+    return min(n_a - int(np.bitwise_count(x & ~y).sum()), n_b - int(np.bitwise_count(y & ~x).sum()))
+
+
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """`(row, shingles)` of a batch with a `text` column."""
     texts = batch.column("text").fill_null("")
@@ -143,16 +151,10 @@ def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            a, b = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint64).reshape(len(batch), -1)
-                for name in ("bitmap_a", "bitmap_b")
-            )
-            n_a, n_b = (batch.column(name).to_numpy() for name in ("n_a", "n_b"))
-            only_a, only_b = (np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a)))
-            bound = np.minimum(n_a - only_a, n_b - only_b)
-            yield batch.select(["a", "b"]).filter(pa.array(_reaches(bound, n_a, n_b, percent)))
+            names = ("bitmap_a", "bitmap_b", "n_a", "n_b")
+            rows = zip(*(batch.column(name).to_pylist() for name in names))
+            close = [_reaches(_overlap_bound(a, b, n_a, n_b), n_a, n_b, percent) for a, b, n_a, n_b in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
