@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from quire.plans import network, similarity, wordcount
 
 
@@ -15,6 +17,7 @@ def test_similarity_plans_use_hash_joins_and_group_limits(spark, small):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     kept = _plan(similarity.top_terms(spark, small))
     assert "WindowGroupLimit" in kept
+    assert not re.search(r"windowspecdefinition\(word#", kept)
 
 
 def test_edge_list_is_an_equi_join(spark, small):

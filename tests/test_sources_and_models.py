@@ -18,18 +18,19 @@ def test_book_folder_reads_one_row_per_file(spark, scratch_dir):
     files = {
         "lf.txt": "Title: One\nbody\n".encode(),
         "crlf.txt": "Title: Two\r\nbody\r\n".encode(),
-        "with space.txt": b"spaced",
+        "with space+100%.txt": b"spaced",
+        "shelf_01/deep.txt": b"in a subfolder",
         "empty.txt": b"",
         "bom.txt": "﻿Title: Bom\n".encode(),
         "latin.txt": "caf\xe9".encode("latin-1"),
         "_index_0.txt": b"listing",
     }
+    os.makedirs(os.path.join(scratch_dir, "shelf_01"))
     for name, data in files.items():
         with open(os.path.join(scratch_dir, name), "wb") as handle:
             handle.write(data)
     rows = {r.file_name: r.text for r in read_book_folder(spark, scratch_dir).collect()}
-    assert set(rows) == {"lf.txt", "crlf.txt", "with%20space.txt", "bom.txt", "latin.txt"} or set(rows) == {
-        "lf.txt", "crlf.txt", "with space.txt", "bom.txt", "latin.txt"}
+    assert set(rows) == {"lf.txt", "crlf.txt", "with space+100%.txt", "bom.txt", "latin.txt", "deep.txt"}
     assert rows["crlf.txt"] == "Title: Two\r\nbody\r\n"
     assert rows["bom.txt"].startswith("﻿")
 
@@ -72,4 +73,4 @@ def test_topic_clusters_give_each_book_one_topic(spark, small):
     values = {r.topic for r in topics.select("topic").distinct().collect()}
     assert values <= set(range(8))
     kept = similarity.postings(spark, small).select("file_name").distinct().count()
-    assert topics.count() <= kept
+    assert topics.count() == kept
