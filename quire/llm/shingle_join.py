@@ -193,7 +193,10 @@ def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width
     both = pairs.join(found.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a").join(
         found.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b")), "b"
     )
-    return _saved(both.mapInArrow(settle, "a long, b long"), f"{path}/linked")
+    linked = _saved(both.mapInArrow(settle, "a long, b long"), f"{path}/linked")
+    remove_folder(pairs.sparkSession, f"{path}/possible")
+    remove_folder(pairs.sparkSession, f"{path}/sets")
+    return linked
 
 
 def join_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
