@@ -102,7 +102,9 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
 
 
 def leading_shingles(documents: DataFrame, width: int, percent: int, frequent: list[int]) -> DataFrame:
-    """`(shingle, set_id, n_shingles)`: each set's first shingles in the global order.
+    """`(shingle, set_id, n_shingles, n_from)`: each set's first shingles in the global order.
+
+    `n_from` counts the set's shingles from this one on.
 
     `frequent` lists the shingles that come last, the most frequent first.  Two
     sets whose similarity is at least `percent` share one of these rows' shingles.
@@ -113,7 +115,7 @@ def leading_shingles(documents: DataFrame, width: int, percent: int, frequent: l
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, parts, owners, sizes = set(), [], [], []
+            seen, parts, owners, sizes, from_here = set(), [], [], [], []
             for _, shingles in _sets(batch, width):
                 if not len(shingles) or (set_id := _set_id(shingles)) in seen:
                     continue
@@ -126,6 +128,7 @@ def leading_shingles(documents: DataFrame, width: int, percent: int, frequent: l
                 parts.append(shingles[: size + (-percent * size // 100) + 1])
                 owners.append(set_id)
                 sizes.append(size)
+                from_here.append(np.arange(size, size - len(parts[-1]), -1))
             if parts:
                 counts = [len(part) for part in parts]
                 yield pa.RecordBatch.from_pydict(
@@ -133,10 +136,11 @@ def leading_shingles(documents: DataFrame, width: int, percent: int, frequent: l
                         "shingle": np.concatenate(parts).view(np.int64),
                         "set_id": np.repeat(owners, counts),
                         "n_shingles": np.repeat(sizes, counts),
+                        "n_from": np.concatenate(from_here),
                     }
                 )
 
-    return documents.select("text").mapInArrow(lead, "shingle long, set_id long, n_shingles long")
+    return documents.select("text").mapInArrow(lead, "shingle long, set_id long, n_shingles long, n_from long")
 
 
 def _reaches(overlap: Column | np.ndarray, a: Column | np.ndarray, b: Column | np.ndarray, percent: int):
@@ -232,7 +236,7 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
     merging, number, n_links = True, 0, 0
     while merging:
         members = shared.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "shingle", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
+            "shingle", "set_id", "n_shingles", "n_from", F.coalesce("component", "set_id").alias("component")
         )
         several = members.groupBy("shingle").agg(
             F.min("component").alias("low"),
@@ -252,11 +256,12 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
 
     band = F.floor(F.log(F.col("n_shingles")) / F.lit(math.log(100 / percent)))
     tiles = split.withColumn("band", band)
-    left = tiles.select("shingle", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), F.col("set_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"))
-    right = tiles.select("shingle", "band", F.col("set_id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"))
+    left = tiles.select("shingle", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), F.col("set_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"), F.col("n_from").alias("from_a"))
+    right = tiles.select("shingle", "band", F.col("set_id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"), F.col("n_from").alias("from_b"))
+    # Of a linked pair's common shingles, all come from the first one on in both sets.
     across = left.join(right, ["shingle", "band"]).where(
         (F.col("component_a") < F.col("component_b"))
-        & _reaches(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent)
+        & _reaches(F.least("from_a", "from_b"), F.col("n_a"), F.col("n_b"), percent)
     )
     more = linked_pairs(across.select("a", "b").distinct(), sets, named, width, percent)
     if not more.isEmpty():
