@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.llm.encoding import encoder
+from quire.session import saved
 
 _BLOCK = 1024
 
@@ -34,7 +35,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     cut to `n_tokens`.  Suffix sums run inside blocks of lengths, on top of the
     sums of all later blocks.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_documents"))
+    # Read twice below: without saving the counts, every text would be encoded twice.
+    counts = saved(lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_documents")))
     rows = counts.select(
         "n_tokens",
         "n_documents",
