@@ -147,6 +147,8 @@ def judge_documents(
     words, repeated = F.col("_measures.n_words"), F.col("_measures.n_repeat_words")
     failed = (words < min_words) | (100 * repeated > max_repeated * words)
     left = F.col("_measures.word_chars") - F.coalesce("_common_chars", F.lit(0))
+    # One condition, not two: Spark would move the first below the join and measure each text again for it.
+    kept = F.when(failed, F.lit(False)).otherwise(left >= min_left * F.col("_measures.word_chars"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return (
         measured.join(found, same, "left")
@@ -155,7 +157,7 @@ def judge_documents(
             | {
                 "base_failed": failed,
                 "common": F.col("_common"),
-                "kept": ~failed & (left >= min_left * F.col("_measures.word_chars")),
+                "kept": kept,
             }
         )
         .drop("_measures", "_hash", "_doc_id", "_text_hash", "_common", "_common_chars")
