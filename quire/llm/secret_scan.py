@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.line_quality import bind
+from quire.session import fresh_location, remove_folder
 
 _KEY = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 _NUMBERS = ["length", "transitions", "digit_share", "upper_share", "word_share", "slashes"]
@@ -89,7 +90,9 @@ def train(findings: DataFrame, dictionary: list[str], max_findings: int = 20_000
 
     `findings` has `path`, `text` (the surroundings), `finding` (the
     candidate in it) and `is_secret`.  Rows with a null among the last three are left out.
+    The measured findings are written once, so that every pass of the training reads the same rows.
     """
+    spark = findings.sparkSession
     labelled = find_candidates(findings.where(F.col("is_secret").isNotNull())).where("candidate = finding")
     rows = _measured(labelled.limit(max_findings), dictionary).withColumn("label", F.col("is_secret").cast("double"))
     stages = [
@@ -97,7 +100,11 @@ def train(findings: DataFrame, dictionary: list[str], max_findings: int = 20_000
         VectorAssembler(inputCols=[*_NUMBERS, "words"], outputCol="features"),
         RandomForestClassifier(numTrees=40, maxDepth=10, featureSubsetStrategy="0.3", seed=seed),
     ]
-    return Pipeline(stages=stages).fit(rows)
+    path = fresh_location(spark, "findings")
+    rows.select(*_WORDS, *_NUMBERS, "label").write.parquet(path)
+    model = Pipeline(stages=stages).fit(spark.read.parquet(path))
+    remove_folder(spark, path)
+    return model
 
 
 def score(documents: DataFrame, model: PipelineModel, dictionary: list[str]) -> DataFrame:
