@@ -33,10 +33,9 @@ def apply_quality_rules(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that an earlier document holds, and documents that this leaves without a real text."""
+    """Drop lines that an earlier document holds, and documents that have no words left."""
     reduced = line_runs.drop_known_lines(documents)
-    enough = F.size(line_quality.text_words(F.col("text"))) >= MIN_WORDS
-    return reduced.where((F.col("n_dropped") == 0) | enough).select(*_with_text(documents))
+    return reduced.where(F.size(line_quality.text_words(F.col("text"))) > 0).select(*_with_text(documents))
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

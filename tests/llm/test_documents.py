@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quire.llm import line_quality, line_runs, packing, shingle_join, string_tiling, token_counts, token_files
 from quire.llm.encoding import Encoder, tokenizer_file
 
@@ -115,6 +116,13 @@ def test_known_lines_stay_only_in_the_first_document(documents, nothing):
     assert line_runs.drop_known_lines(nothing).count() == 0
 
 
+def test_short_documents_keep_the_lines_of_their_own(spark):
+    rows = [(1, "One long common line\nfirst"), (2, "One long common line\nown words"), (3, "One long common line")]
+    documents = spark.createDataFrame([(d, t, len(t)) for d, t in rows], "doc_id long, text string, n_chars long")
+    found = corpus_pipeline.drop_repeated_lines(spark, documents, "").collect()
+    assert {tuple(r) for r in found} == {(1, rows[0][1], 26), (2, "own words", 9)}
+
+
 def test_runs_are_merged_by_level(spark, scratch_dir):
     runs = line_runs.LineRuns(spark, scratch_dir, fanout=2)
     for doc_id in range(1, 8):
