@@ -80,20 +80,32 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def common_lines(documents: DataFrame, host: str = "source", max_documents: int = 100) -> DataFrame:
+def common_lines(
+    documents: DataFrame, host: str = "source", max_share: float = 0.02, min_documents: int = 5
+) -> DataFrame:
     """`(doc_id, text_hash, n_chars, common)`: what each document holds of its host's common lines.
 
-    A line is common when more than `max_documents` different texts of the
-    host have it; exact copies of one text count once.  The document with the
+    A line is common when more than the share `max_share` of the host's different
+    texts have it, and more than `min_documents` of them, so that a few pages alone
+    make no rule; exact copies of one text count once.  The document with the
     smallest id keeps the line, so that nothing disappears from the collection.
     `common` lists the numbers of the lines to remove and `common_chars` their
     characters.  Only documents with such lines have a row.  A null host is a host.
     """
     text = F.coalesce("text", F.lit(""))
+    site = F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
+    # Only hosts where the share is the higher limit are listed, so the list is short enough to send to every task.
+    limits = (
+        documents.select(site, F.xxhash64(text).alias("text_hash"))
+        .distinct()
+        .groupBy("host")
+        .agg((max_share * F.count(F.lit(1))).alias("limit"))
+        .where(F.col("limit") > min_documents)
+    )
     lines = (
         documents.select(
             "doc_id",
-            F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+            site,
             F.xxhash64(text).alias("text_hash"),
             F.posexplode(F.transform(F.split(text, "\n", -1), line_key)).alias("number", "line"),
         )
@@ -105,7 +117,9 @@ def common_lines(documents: DataFrame, host: str = "source", max_documents: int
         .agg(F.min("doc_id").alias("first_doc"))
         .groupBy("host", "line_hash")
         .agg(F.count(F.lit(1)).alias("texts"), F.min("first_doc").alias("first_doc"))
-        .where(F.col("texts") > max_documents)
+        .where(F.col("texts") > min_documents)
+        .join(F.broadcast(limits), "host", "left")
+        .where(F.col("limit").isNull() | (F.col("texts") > F.col("limit")))
         .select("host", "line_hash", "first_doc")
     )
     return (
@@ -120,7 +134,8 @@ def common_lines(documents: DataFrame, host: str = "source", max_documents: int
 def judge_documents(
     documents: DataFrame,
     host: str = "source",
-    max_documents: int = 100,
+    max_share: float = 0.02,
+    min_documents: int = 5,
     min_words: int = 50,
     max_repeated: int = 50,
     min_left: float = 0.2,
@@ -130,11 +145,11 @@ def judge_documents(
     The base rule fails a text of fewer than `min_words` words, or with more
     than `max_repeated` per cent of them in repeated three-word windows.  Of
     the others, those are rejected that keep less than the share `min_left` of
-    their characters once common lines are gone.  All input columns stay;
+    their characters once common lines are gone (see `common_lines`).  All input columns stay;
     a column that has the name of a result is replaced.  `common` has the
     numbers of lines to remove, null if there are none.
     """
-    found = common_lines(documents, host, max_documents).select(
+    found = common_lines(documents, host, max_share, min_documents).select(
         F.col("doc_id").alias("_doc_id"),
         F.col("text_hash").alias("_text_hash"),
         F.col("common").alias("_common"),

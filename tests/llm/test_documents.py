@@ -166,7 +166,7 @@ def test_quality_rules_remove_what_a_host_repeats(spark, documents, nothing):
     own = [" ".join(f"d{d}w{i}" for i in range(60)) for d in range(6)]
     rows = [(d, f"shared banner line\n{own[d]}", "a") for d in range(6)]
     rows += [(10, "again and again " * 40, "a"), (11, "short", "b"), (12, own[0], "a"), (12, own[0], "a"), (13, None, None)]
-    found = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=3)
+    found = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_documents=3)
     verdicts = {r.doc_id: (r.kept, r.common) for r in found.collect()}
     assert found.count() == len(rows)
     assert verdicts[0] == (True, None) and verdicts[3] == (True, [0])
@@ -178,6 +178,14 @@ def test_quality_rules_remove_what_a_host_repeats(spark, documents, nothing):
     assert line_quality.judge_documents(nothing).count() == 0
 
 
+def test_common_lines_are_a_share_of_the_host(spark):
+    """One line in 8 texts is common among 40 texts of a host, and not among 800."""
+    rows = [(d, f"{'menu' if d % 1000 < 8 else 'x'}\nown {d}", f"h{d // 1000}") for d in [*range(40), *range(1000, 1800)]]
+    rows = [(d, text.replace("x\n", ""), host) for d, text, host in rows]
+    found = line_quality.common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.common for r in found.collect()} == {d: [0] for d in range(1, 8)}
+
+
 def test_byte_planes_round_trip():
     for size in (0, 1, token_files.BLOCK_IDS + 3):
         ids = np.arange(size, dtype=np.uint32) * 65_537
