@@ -40,7 +40,7 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str)
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = shingle_join.join_groups(documents, width=5, percent=80)
+    groups = shingle_join.join_groups(documents, width=5, percent=80, with_links=False)
     others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
     return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
 

@@ -14,6 +14,8 @@ would form, without comparing all pairs:
    the links, and costs no more than the group's size each time.
 4. Where a shingle still joins several components, the sets meet in tiles of
    one shingle and neighbouring size bands, across components only.
+5. All links lie inside components by now.  To count them, each component's sets
+   are dealt into blocks, and every two blocks are compared in full.
 
 A pair is first tested with hashed bitmaps: each bit that only one of the two
 has set stands for a shingle the other lacks, which bounds the overlap from above.
@@ -38,6 +40,8 @@ from quire.session import fresh_location, remove_folder
 ID_BUCKETS = 1 << 20
 #: How many of the most frequent shingles are ranked last; it changes speed, not results.
 RANKED_SHINGLES = 50_000
+#: About how many sets, and how many shingles in all, a block has when links are counted.
+BLOCK_SETS, BLOCK_SHINGLES = 128, 1 << 20
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -147,18 +151,16 @@ def _reaches(overlap: Column | np.ndarray, a: Column | np.ndarray, b: Column | n
     return 100 * overlap >= percent * (a + b - overlap)
 
 
-def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs `(a, b)` of set ids whose similarity is at least `percent`.
+def remade_sets(wanted: DataFrame, known: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """`(set_id, shingles)` of the texts that may have one of the wanted `set_id`s; others and repeats can be among them.
 
-    `known` has one row for each set: `set_id`, one `doc_id` with it, its size `n` and its `bitmap`.
+    Only texts whose id falls in a marked bucket have their set made again.  The
+    marks have a fixed size and save a shuffle of all texts.
     """
-
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = ("bitmap_a", "bitmap_b", "n_a", "n_b")
-            rows = zip(*(batch.column(name).to_pylist() for name in names))
-            close = [_reaches(_overlap_bound(a, b, n_a, n_b), n_a, n_b, percent) for a, b, n_a, n_b in rows]
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+    bucket = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BUCKETS)).alias("bucket")
+    marks = known.join(wanted, "set_id").select(bucket).distinct().toArrow().column("bucket")
+    needed = np.zeros(ID_BUCKETS, dtype=bool)
+    needed[marks.to_numpy()] = True
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,6 +173,22 @@ def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width
                 }
             )
 
+    return documents.select(bucket, "text").mapInArrow(sets, "set_id long, shingles binary")
+
+
+def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs `(a, b)` of set ids whose similarity is at least `percent`.
+
+    `known` has one row for each set: `set_id`, one `doc_id` with it, its size `n` and its `bitmap`.
+    """
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = ("bitmap_a", "bitmap_b", "n_a", "n_b")
+            rows = zip(*(batch.column(name).to_pylist() for name in names))
+            close = [_reaches(_overlap_bound(a, b, n_a, n_b), n_a, n_b, percent) for a, b, n_a, n_b in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -185,14 +203,8 @@ def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width
         for x in ("a", "b")
     ]
     pairs = _saved(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(possible, "a long, b long"), f"{path}/possible")
-    # Only texts that may be needed have their set made again: those whose id falls in a
-    # marked bucket.  The marks have a fixed size and save a shuffle of all texts.
-    bucket = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BUCKETS)).alias("bucket")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    marks = known.join(wanted, "set_id").select(bucket).distinct().toArrow().column("bucket")
-    needed = np.zeros(ID_BUCKETS, dtype=bool)
-    needed[marks.to_numpy()] = True
-    texts = documents.select(bucket, "text").mapInArrow(sets, "set_id long, shingles binary")
+    texts = remade_sets(wanted, known, documents, width)
     found = _saved(texts, f"{path}/sets").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
     both = pairs.join(found.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a").join(
         found.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b")), "b"
@@ -203,15 +215,63 @@ def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width
     return linked
 
 
-def join_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
-    """`(doc_id, n_shingles, component_id)`: every document with the group that its links put it in.
+def count_links(members: DataFrame, known: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """`(set_id, n_others)`: how many documents with another set each set links to.
+
+    `members` has `node`, a set id, and its `component`; `known` is as in `linked_pairs`,
+    with `copies`, the number of documents that have the set.
+    """
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, low, high = (value.as_py() for value in key)
+        found = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table.column("shingles")]
+        sizes, copies, block = np.array([len(x) for x in found]), *(table.column(x).to_numpy() for x in ("copies", "block"))
+        values, places = np.unique(np.concatenate(found), return_inverse=True)
+        places = np.split(places, np.cumsum(sizes)[:-1])
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        linked_to = np.zeros(len(found), dtype=np.int64)
+        if len(left) and len(right):
+            others = np.concatenate([places[b] for b in right])
+            starts = np.cumsum(sizes[right]) - sizes[right]
+            held = np.zeros(len(values), dtype=np.int64)
+            for a in left:
+                held[places[a]] = 1
+                linked = right[_reaches(np.add.reduceat(held[others], starts), sizes[a], sizes[right], percent)]
+                held[places[a]] = 0
+                linked = linked[linked != a]
+                linked_to[a] += copies[linked].sum()
+                if low != high:
+                    linked_to[linked] += copies[a]
+        return pa.table({"set_id": table.column("set_id"), "n_others": linked_to})
+
+    members = members.select(F.col("node").alias("set_id"), "component").join(known.select("set_id", "n", "copies"), "set_id")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    # Most components are one block; only the others are listed and sent to every task.
+    large = members.groupBy("component").agg(blocks.alias("blocks")).where(F.col("blocks") > 1)
+    dealt = members.join(F.broadcast(large), "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    texts = remade_sets(members.select("set_id"), known, documents, width)
+    sets = texts.join(members.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    meeting = dealt.join(sets, "set_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = meeting.select(
+        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "set_id", "copies", "shingles",
+    )
+    counted = meeting.groupBy("component", "low", "high").applyInArrow(compare, "set_id long, n_others long")
+    return counted.groupBy("set_id").agg(F.sum("n_others").alias("n_others"))
+
+
+def join_groups(documents: DataFrame, width: int = 4, percent: int = 85, with_links: bool = True) -> DataFrame:
+    """`(doc_id, n_shingles, component_id, n_links)`: every document with its links and the group they put it in.
 
     Documents link when their sets of distinct `width`-word shingles have a
     Jaccard similarity of at least `percent` hundredths; A-Z count as a-z.  A text
     with fewer words is one shingle as a whole.  `component_id` is the smallest
     `doc_id` that links reach.  A null or wordless text has no shingles and
-    stays alone.  Rows that share a `doc_id` each have their own row here.  Rows
-    without a `doc_id` take no part and have a null component.
+    stays alone.  `n_links` is the number of other rows that the document links
+    to, exact copies included; without `with_links` it is left out, which saves the
+    comparisons inside groups.  Rows that share a `doc_id` each have their own row here.  Rows
+    without a `doc_id` take no part and have a null component and no links.
     """
     spark: SparkSession = documents.sparkSession
     path = fresh_location(spark, "shingle-join")
@@ -219,7 +279,8 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
     described = _saved(describe_sets(documents, width), f"{path}/described")
     known = described.where(F.col("doc_id").isNotNull() & F.col("set_id").isNotNull())
     sets = known.groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap"),
+        F.count(F.lit(1)).alias("copies"),
     )
     sets = _saved(sets, f"{path}/sets")
     ranked = known.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
@@ -267,12 +328,18 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85) -> Data
     if not more.isEmpty():
         found = connected_components(more if links is None else links.unionByName(more))
 
-    grouped = described.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
-    )
+    linked, columns = found.withColumnRenamed("node", "set_id"), ["doc_id", "n_shingles"]
+    if with_links:
+        others = _saved(count_links(found, sets, named, width, percent), f"{path}/links")
+        copied = sets.where(F.col("copies") > 1).select("set_id", (F.col("copies") - 1).alias("n_copies"))
+        linked = linked.join(others, "set_id", "left").join(copied, "set_id", "full")
+        n_links = F.coalesce("n_others", F.lit(0)) + F.coalesce("n_copies", F.lit(0))
+        columns.append(F.when(F.col("doc_id").isNotNull(), n_links).otherwise(0).alias("n_links"))
+    grouped = described.join(linked, "set_id", "left").select(*columns, F.coalesce("component", "set_id").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "component", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id"),
+        *["n_links"] * with_links,
     )

@@ -132,12 +132,13 @@ def test_runs_are_merged_by_level(spark, scratch_dir):
     assert {tuple(r) for r in runs.known().collect()} == {(line, line + 1) for line in range(7)}
 
 
-def test_groups_follow_all_links(spark, documents, nothing):
-    def shingles(text):
-        words = (text or "").lower().split()
-        return {tuple(words[i : i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+def _shingles(text):
+    words = (text or "").lower().split()
+    return {tuple(words[i : i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+
 
-    sets = {doc_id: shingles(text) for doc_id, text in ROWS if doc_id}
+def test_groups_follow_all_links(spark, documents, nothing):
+    sets = {doc_id: _shingles(text) for doc_id, text in ROWS if doc_id}
     group = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sorted(sets), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
@@ -150,6 +151,17 @@ def test_groups_follow_all_links(spark, documents, nothing):
     assert shingle_join.join_groups(nothing).count() == 0
 
 
+def test_every_link_inside_a_group_counts(spark, monkeypatch):
+    """Some texts of the group link to each other only through others, and some are exact copies."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 7)
+    rows = [(d, " ".join(f"w{i}" for i in range(d // 2 * 2, d // 2 * 2 + 100))) for d in range(40)]
+    sets = {d: _shingles(text) for d, text in rows}
+    expected = {a: sum(100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) for b in sets if b != a) for a in sets}
+    found = shingle_join.join_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == expected
+    assert {r.component_id for r in found} == {0} and min(expected.values()) < 39
+
+
 def test_reordered_passages_are_leaks(spark, nothing):
     item = [f"t{i}" for i in range(30)]
     moved = ["x", *item[20:], "y", *item[:10], "z", *item[10:20]]
