@@ -20,40 +20,68 @@ from quire.llm.line_quality import bind
 from quire.session import fresh_location, remove_folder
 
 _KEY = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+#: What separates the parts of a word without white space, such as minified code or a URL.
+_BREAK = r"[,;&?|<>(){}\[\]]+"
 _NUMBERS = ["length", "transitions", "digit_share", "upper_share", "word_share", "slashes"]
 _WORDS = ["path", "before_2", "before_1", "after_1"]
 
 
+def _letters(text: Column) -> Column:
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}=:]", "")
+
+
 def find_candidates(texts: DataFrame) -> DataFrame:
-    """One row for each word of `text` that has a key-like run of 16 characters or more.
+    """One row for each key-like run of 16 characters or more in `text`.
 
     Adds `word_number` (words are split at white space and counted from 0),
     `candidate`, and the neighbours `before_2`, `before_1` and `after_1`, lower-case
-    letters only, to the other columns.  A null or empty text gives none.
+    letters, `=` and `:` only, to the other columns.  A word can hold many runs, as in
+    minified code; what stands next to a run in its own word is nearer than other words,
+    and is split at commas, brackets and the like.  A null or empty text gives none.
     """
 
     def found(words: Column) -> Column:
         numbers = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.char_length(F.get(words, i)) >= 16)
-
-        def neighbour(i: Column) -> Column:
-            return F.regexp_replace(F.lower(F.coalesce(F.get(words, i), F.lit(""))), r"[^\p{L}=:]", "")
-
         return F.transform(
             numbers,
             lambda i: F.struct(
                 i.alias("word_number"),
-                F.regexp_extract(F.get(words, i), _KEY, 0).alias("candidate"),
-                neighbour(i - 2).alias("before_2"),
-                neighbour(i - 1).alias("before_1"),
-                neighbour(i + 1).alias("after_1"),
+                F.get(words, i).alias("word"),
+                F.array(_letters(F.get(words, i - 2)), _letters(F.get(words, i - 1))).alias("before"),
+                _letters(F.get(words, i + 1)).alias("after"),
             ),
         )
 
+    def parts(text: Column) -> Column:
+        return F.filter(F.transform(F.split(text, _BREAK), _letters), lambda part: part != "")
+
+    def runs(both: Column) -> Column:
+        keys, gaps = both["keys"], both["gaps"]
+
+        def described(key: Column, k: Column) -> Column:
+            earlier = F.when(k == 0, F.col("before")).otherwise(F.array(F.lit(""), _letters(F.get(keys, k - 1))))
+            later = F.when(k == F.size(keys) - 1, F.col("after")).otherwise(_letters(F.get(keys, k + 1)))
+            return bind(
+                F.concat(earlier, parts(F.get(gaps, k))),
+                lambda before: F.struct(
+                    key.alias("candidate"),
+                    F.element_at(before, -2).alias("before_2"),
+                    F.element_at(before, -1).alias("before_1"),
+                    F.coalesce(F.get(parts(F.get(gaps, k + 1)), F.lit(0)), later).alias("after_1"),
+                ),
+            )
+
+        return F.transform(keys, described)
+
     names = ["word_number", "candidate", "before_2", "before_1", "after_1"]
-    rest = [name for name in texts.columns if name != "text" and name not in names]
-    likely = texts.where(F.col("text").rlike(_KEY))
-    rows = likely.select(*rest, F.explode(bind(F.split("text", r"\s+"), found)).alias("found"))
-    return rows.select(*rest, "found.*").where(F.col("candidate") != "")
+    rest = [F.col(name) for name in texts.columns if name != "text" and name not in names]
+    likely = texts.where(F.col("text").rlike(_KEY)).select(F.struct(*rest).alias("rest"), "text")
+    words = likely.select("rest", F.explode(bind(F.split("text", r"\s+"), found)).alias("found")).select("rest", "found.*")
+    both = F.struct(
+        F.regexp_extract_all("word", F.lit(_KEY), F.lit(0)).alias("keys"), F.split("word", _KEY, -1).alias("gaps")
+    )
+    rows = words.where(F.col("word").rlike(_KEY)).select("rest", "word_number", F.explode(bind(both, runs)).alias("run"))
+    return rows.select("rest.*", "word_number", "run.*")
 
 
 def common_words(documents: DataFrame, n: int = 300) -> list[str]:

@@ -81,3 +81,12 @@ def test_forest_tells_keys_from_checksums(spark):
     assert sum((r.probability >= 0.5) == (r.doc_id % 2 == 1) for r in scored) >= 95
     empty = spark.createDataFrame([(1, None, None), (2, "a", "")], "doc_id long, path string, text string")
     assert secret_scan.score(empty, model, []).count() == 0
+
+
+def test_every_run_of_a_word_is_a_candidate(spark):
+    """The ids and keys here are made up."""
+    a, b, c = (hashlib.sha1(x).hexdigest() for x in (b"a", b"b", b"c"))
+    text = f'see {{"id":"{a}","n":1,"token":"{b}"}} then api key {c} end'
+    rows = secret_scan.find_candidates(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"))
+    found = [(r.doc_id, r.word_number, r.candidate, r.before_1, r.after_1) for r in rows.collect()]
+    assert found == [(1, 1, a, "id:", "n:"), (1, 1, b, "token:", "then"), (1, 5, c, "key", "end")]
