@@ -90,7 +90,7 @@ def common_lines(
     make no rule; exact copies of one text count once.  The document with the
     smallest id keeps the line, so that nothing disappears from the collection.
     `common` lists the numbers of the lines to remove and `common_chars` their
-    characters.  Only documents with such lines have a row.  A null host is a host.
+    characters in words.  Only documents with such lines have a row.  A null host is a host.
     """
     text = F.coalesce("text", F.lit(""))
     site = F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
@@ -110,7 +110,7 @@ def common_lines(
             F.posexplode(F.transform(F.split(text, "\n", -1), line_key)).alias("number", "line"),
         )
         .where(F.col("line") != "")
-        .select("doc_id", "host", "text_hash", "number", F.xxhash64("line").alias("line_hash"), F.char_length("line").alias("chars"))
+        .select("doc_id", "host", "text_hash", "number", F.xxhash64("line").alias("line_hash"), F.char_length(F.translate("line", " \t\n\v\f\r", "")).alias("chars"))
     )
     counted = (
         lines.groupBy("host", "line_hash", "text_hash")

@@ -198,6 +198,12 @@ def test_common_lines_are_a_share_of_the_host(spark):
     assert {r.doc_id: r.common for r in found.collect()} == {d: [0] for d in range(1, 8)}
 
 
+def test_spaces_in_common_lines_are_no_characters(spark):
+    rows = [(d, f"a b\tc d\nown {d}", "h") for d in range(8)]
+    found = line_quality.common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.common_chars for r in found.collect()} == {d: 4 for d in range(1, 8)}
+
+
 def test_byte_planes_round_trip():
     for size in (0, 1, token_files.BLOCK_IDS + 3):
         ids = np.arange(size, dtype=np.uint32) * 65_537
