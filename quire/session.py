@@ -63,6 +63,12 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """The same rows, written to a new folder and read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fresh_location(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the shared folder for one run's output or state."""
     return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex}"
