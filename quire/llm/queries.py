@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import (
+    infilling,
     line_quality,
     line_runs,
     packing,
+    pivot_clusters,
     shingle_join,
+    source_mix,
     string_tiling,
     token_counts,
     token_files,
@@ -85,3 +88,35 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding vector, with a checksum of the cluster's centroid."""
+    found = pivot_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256")
+    )
+
+
+def weighted_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
+    documents = _documents(spark, folder)
+    mix = source_mix.mix_sources(documents, source_mix.rotating_weights(documents))
+    taken = F.size("finish_times") * F.col("size")
+    return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """The form and cuts of each document's fill-in-the-middle text, and checksums of it and of the text restored from it."""
+    made = infilling.rearranged(_documents(spark, folder))
+    cut = F.col("form") != "plain"
+    return made.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        F.when(cut, F.col("first_cut")).alias("prefix_chars"),
+        F.when(cut, F.col("second_cut") - F.col("first_cut")).alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.word_hashes import mix, shingle_sets, text_slices
 from quire.operators.graphs import connected_components
-from quire.session import fresh_location, remove_folder
+from quire.session import fresh_location, remove_folder, stored
 
 #: Buckets of document ids among which those of candidate pairs are marked.
 ID_BUCKETS = 1 << 20
@@ -71,11 +71,6 @@ def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]
         yield from enumerate(shingle_sets(texts.slice(start, end - start), width), start)
 
 
-def _saved(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def describe_sets(documents: DataFrame, width: int) -> DataFrame:
     """`(doc_id, n_shingles, set_id, bitmap, frequent)` of each document.
 
@@ -202,14 +197,14 @@ def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width
         known.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bitmap").alias(f"bitmap_{x}"))
         for x in ("a", "b")
     ]
-    pairs = _saved(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(possible, "a long, b long"), f"{path}/possible")
+    pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(possible, "a long, b long"), f"{path}/possible")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     texts = remade_sets(wanted, known, documents, width)
-    found = _saved(texts, f"{path}/sets").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
+    found = stored(texts, f"{path}/sets").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
     both = pairs.join(found.select(F.col("set_id").alias("a"), F.col("shingles").alias("shingles_a")), "a").join(
         found.select(F.col("set_id").alias("b"), F.col("shingles").alias("shingles_b")), "b"
     )
-    linked = _saved(both.mapInArrow(settle, "a long, b long"), f"{path}/linked")
+    linked = stored(both.mapInArrow(settle, "a long, b long"), f"{path}/linked")
     remove_folder(pairs.sparkSession, f"{path}/possible")
     remove_folder(pairs.sparkSession, f"{path}/sets")
     return linked
@@ -276,20 +271,20 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85, with_li
     spark: SparkSession = documents.sparkSession
     path = fresh_location(spark, "shingle-join")
     named = documents.where(F.col("doc_id").isNotNull())
-    described = _saved(describe_sets(documents, width), f"{path}/described")
+    described = stored(describe_sets(documents, width), f"{path}/described")
     known = described.where(F.col("doc_id").isNotNull() & F.col("set_id").isNotNull())
     sets = known.groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap"),
         F.count(F.lit(1)).alias("copies"),
     )
-    sets = _saved(sets, f"{path}/sets")
+    sets = stored(sets, f"{path}/sets")
     ranked = known.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
     frequent = [row[0] for row in ranked.orderBy(F.desc("count"), "shingle").limit(RANKED_SHINGLES).collect()]
 
-    leading = _saved(leading_shingles(named, width, percent, frequent), f"{path}/leading")
+    leading = stored(leading_shingles(named, width, percent, frequent), f"{path}/leading")
     shared = leading.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
     shared = shared.where(F.col("first") != F.col("last")).select("shingle", "first")
-    shared = _saved(leading.join(shared, "shingle").distinct(), f"{path}/shared")
+    shared = stored(leading.join(shared, "shingle").distinct(), f"{path}/shared")
     remove_folder(spark, f"{path}/leading")
 
     links = split = None
@@ -305,7 +300,7 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85, with_li
             F.min(F.struct(F.xxhash64("set_id", F.lit(number)), F.col("set_id").alias("leader"), "component")).alias("lead"),
         )
         several = several.where(F.col("low") != F.col("high")).select("shingle", "lead.leader", F.col("lead.component").alias("led"))
-        split = _saved(members.join(several, "shingle"), f"{path}/split-{number}")
+        split = stored(members.join(several, "shingle"), f"{path}/split-{number}")
         common = split.where(F.col("component") != F.col("led")).groupBy("leader", "set_id").count()
         closest = common.groupBy(F.col("set_id").alias("b")).agg(F.max(F.struct("count", "leader"))["leader"].alias("a"))
         new = linked_pairs(closest.select("a", "b"), sets, named, width, percent)
@@ -330,7 +325,7 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85, with_li
 
     linked, columns = found.withColumnRenamed("node", "set_id"), ["doc_id", "n_shingles"]
     if with_links:
-        others = _saved(count_links(found, sets, named, width, percent), f"{path}/links")
+        others = stored(count_links(found, sets, named, width, percent), f"{path}/links")
         copied = sets.where(F.col("copies") > 1).select("set_id", (F.col("copies") - 1).alias("n_copies"))
         linked = linked.join(others, "set_id", "left").join(copied, "set_id", "full")
         n_links = F.coalesce("n_others", F.lit(0)) + F.coalesce("n_copies", F.lit(0))
