@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import header
@@ -66,3 +66,21 @@ def books_per_author(authored: DataFrame) -> DataFrame:
         F.min("release_year").alias("first_year"),
         F.max("release_year").alias("last_year"),
     )
+
+
+def named_persons(author: Column) -> Column:
+    """The different names in an author line, sorted: cut at each `and`, without placeholders."""
+    pieces = F.transform(F.split(author, r"(?i)(?<=\s)and(?=\s)"), lambda name: F.btrim(name, F.lit(" \t\n\v\f\r")))
+    return F.sort_array(F.array_distinct(F.filter(pieces, lambda name: header.known_author(name).isNotNull())))
+
+
+def author_collaborations(authors: DataFrame) -> DataFrame:
+    """`(author_a, author_b, books)`: pairs of persons named in one author line, with their distinct file names."""
+    named = authors.select("file_name", named_persons(F.col("author")).alias("names")).where(F.size("names") > 1)
+
+    def pairs(name: Column, place: Column) -> Column:
+        later = F.slice("names", place + 2, F.size("names"))
+        return F.transform(later, lambda other: F.struct(name.alias("author_a"), other.alias("author_b")))
+
+    found = named.select("file_name", F.explode(F.flatten(F.transform("names", pairs))).alias("pair")).select("file_name", "pair.*")
+    return found.distinct().groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("books"))

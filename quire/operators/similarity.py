@@ -105,25 +105,44 @@ def top_similar_pairs(similarity: DataFrame, n: int = 20) -> DataFrame:
     ).limit(n)
 
 
+def _block_counts(rows: DataFrame, name: str, block_size: int) -> DataFrame:
+    """`(word, name)`: how many blocks of `block_size` rows each word's rows fill."""
+    return rows.groupBy("word").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias(name))
+
+
 def neighbour_scores(
-    postings: DataFrame, queries: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE
+    postings: DataFrame, queries: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, sources: DataFrame | None = None
 ) -> DataFrame:
     """`(query_book, other_book, cosine_similarity)` for a set of query books.
 
     `queries` has one column, `query_book`.  Only the query books' postings are
     multiplied with the index, so the work is the sum of their posting lengths,
-    not the all-pairs product.  Words with more than `block_size` books are split
-    into blocks on both sides.  A query book never scores against itself.
+    not the all-pairs product.  `sources`, a table with a `file_name` column, limits
+    the books that are compared with them.  A query book never scores against itself.
+
+    Where many books have a word, its postings are split into blocks.  Each side is
+    copied once for each block of the other, so the index is copied only for
+    words that more than `block_size` query books have.
     """
     unit = postings.select("file_name", "word", _unit_weight().alias("w"))
-    blocked = _with_blocks(unit, "file_name", block_size)
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    index = unit if sources is None else unit.join(sources.select("file_name").distinct(), "file_name", "left_semi")
     wanted = queries.select(F.col("query_book").alias("file_name")).distinct()
-    query_terms = blocked.join(wanted, "file_name").select(
-        F.col("file_name").alias("query_book"), "word", F.col("w").alias("wq"), F.col("block").alias("bi"), every_block.alias("bj")
-    )
-    index = blocked.select("file_name", "word", "w", every_block.alias("bi"), F.col("block").alias("bj"))
-    matched = query_terms.join(index, ["word", "bi", "bj"]).where(F.col("file_name") != F.col("query_book"))
+    asked = unit.join(wanted, "file_name").select(F.col("file_name").alias("query_book"), "word", F.col("w").alias("wq"))
+    split = _block_counts(asked, "n_asked", block_size).join(_block_counts(index, "n_index", block_size), "word")
+    split = saved(split.where((F.col("n_asked") > 1) | (F.col("n_index") > 1)))
+
+    def dealt(rows: DataFrame, book: str, own: str, other: str) -> DataFrame:
+        counts = rows.join(split, "word", "left").select(
+            *rows.columns, *[F.coalesce(f"n_{x}", F.lit(1)).alias(f"n_{x}") for x in (own, other)]
+        )
+        return counts.select(
+            *rows.columns,
+            F.pmod(F.xxhash64(book), F.col(f"n_{own}")).cast("int").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(f"{other}_block"),
+        )
+
+    left, right = dealt(asked, "query_book", "asked", "index"), dealt(index, "file_name", "index", "asked")
+    matched = left.join(right, ["word", "asked_block", "index_block"]).where(F.col("file_name") != F.col("query_book"))
     return matched.groupBy("query_book", F.col("file_name").alias("other_book")).agg(
         F.sum(F.col("wq") * F.col("w")).alias("cosine_similarity")
     )

@@ -1,17 +1,14 @@
 """Approximate summaries that use fixed memory per task, for corpora too large to count exactly.
 
 * distinct words: HyperLogLog++ (`approx_count_distinct`);
-* frequent words: Misra-Gries summaries of `ceil(1 / e)` counters per task,
-  added word by word across tasks;
+* frequent words: a frequent-items sketch (`approx_top_k`);
 * quantiles of book length: Spark's Greenwald-Khanna style `percentile_approx`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,35 +24,15 @@ def approx_vocabulary_size(words: DataFrame, relative_error: float = 0.005) -> D
     )
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            merged = summary.add(batch["word"].value_counts(), fill_value=0)
-            if len(merged) > counters:
-                cut = merged.nlargest(counters + 1).iloc[-1]
-                merged = merged - cut
-                merged = merged[merged > 0]
-            summary = merged.astype("int64")
-        yield pd.DataFrame({"word": summary.index.astype(str), "approx_count": summary.values})
-
-    return summarise
-
-
 def approx_top_words(words: DataFrame, n: int = 20, error: float = 0.001) -> DataFrame:
     """Up to `n` rows `(word, approx_count)` with `|approx_count - count| <= error * total`.
 
-    Each task keeps a Misra-Gries summary of `ceil(1 / error)` counters over its
-    words; a counter underestimates by at most the task's words divided by the
-    number of counters plus one.  Summaries are added per word across tasks
-    (a shuffle of at most that many rows per task), so the total error is at
-    most `error` times all words, and the top `n` of the sums contain every
-    word whose count clears the n-th count by twice that error.
+    Spark's frequent-items sketch misses a count by at most 3.5 / m of all words,
+    where m is the number of words that it has room for.
     """
-    counters = math.ceil(1 / error)
-    summaries = words.select("word").mapInPandas(_misra_gries(counters), "word string, approx_count long")
-    totals = summaries.groupBy("word").agg(F.sum("approx_count").alias("approx_count"))
-    return totals.orderBy(F.desc("approx_count"), F.asc("word")).limit(n)
+    room = F.lit(math.ceil(3.5 / error))
+    found = words.agg(F.call_function("approx_top_k", F.col("word"), F.lit(n), room).alias("found"))
+    return found.select(F.inline("found")).toDF("word", "approx_count")
 
 
 def approx_length_quantiles(

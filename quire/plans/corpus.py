@@ -121,7 +121,11 @@ def analyse_metadata(books: DataFrame, top_years: int = 10) -> MetadataReport:
     The extracted rows are persisted, because seven reports read them; the
     book texts themselves are scanned a single time.
     """
-    metadata = md.book_metadata(books).persist(StorageLevel.MEMORY_AND_DISK)
+    return metadata_reports(md.book_metadata(books).persist(StorageLevel.MEMORY_AND_DISK), top_years)
+
+
+def metadata_reports(metadata: DataFrame, top_years: int = 10) -> MetadataReport:
+    """All reports on extracted metadata, which they read several times."""
     per_year = md.books_per_year(metadata)
     languages = md.language_distribution(metadata)
     return MetadataReport(

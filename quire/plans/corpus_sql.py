@@ -81,20 +81,23 @@ SELECT encoding, count(*)::BIGINT AS book_count FROM ({BOOK_METADATA})
 WHERE encoding IS NOT NULL GROUP BY encoding
 """
 
-BOOK_AUTHORS = rf"""
+# Loaded books with their author fields.
+SIGNED_TEXTS = rf"""
 WITH loaded AS ({LOADED_BOOKS}),
 raw AS (
-  SELECT file_name,
+  SELECT file_name, text,
     nullif(trim(regexp_extract(text, '(?i)Authors?{WS}*:{WS}*([^\r\n]+?)(?:\r?\n|\z)', 1), ' '), '') AS author_raw,
     nullif(trim(regexp_extract(text, '(?i)Release Date{WS}*:{WS}*([^\r\n]+?)(?:\r?\n|\[|\z)', 1), ' '), '') AS lenient_date
   FROM loaded)
-SELECT file_name, author_raw,
+SELECT file_name, text, author_raw,
   CASE WHEN regexp_full_match(author_raw, '(?i)(?:anonymous|unknown|various|n/a|none|{WS}*)') THEN NULL
        ELSE author_raw END AS author,
   TRY_CAST(nullif(regexp_extract(lenient_date, '([0-9]{{4}})', 1), '') AS INTEGER) AS release_year
 FROM raw
 """
 
+BOOK_AUTHORS = f"SELECT file_name, author_raw, author, release_year FROM ({SIGNED_TEXTS})"
+
 AUTHORED_BOOKS = f"""
 SELECT DISTINCT file_name, author, release_year FROM ({BOOK_AUTHORS})
 WHERE author IS NOT NULL AND release_year IS NOT NULL

@@ -43,3 +43,30 @@ SELECT l.path, regexp_extract(l.path, '[^/]*$', 0) AS file_name, l.text, l.file_
 FROM latest l LEFT JOIN gone g ON g.path = l.path
 WHERE g.deleted_at IS NULL OR g.deleted_at <= l.modified_at
 """
+
+BOOK_HISTORY = rf"""
+WITH versions AS (
+  SELECT path, modified_at, any_value(text) AS text, any_value(file_size) AS file_size
+  FROM book_files GROUP BY path, modified_at),
+moments AS (
+  SELECT path, modified_at AS moment FROM versions
+  UNION ALL SELECT path, event_time FROM file_events WHERE lower(trim(action)) = 'deleted'),
+fields AS (
+  SELECT *,
+    nullif(trim(regexp_extract(text, '(?i)Title:{WS}*([^\r\n]+?)(?:\r?\n|\z)', 1), ' '), '') AS title,
+    nullif(trim(regexp_extract(text, '(?i)Authors?{WS}*:{WS}*([^\r\n]+?)(?:\r?\n|\z)', 1), ' '), '') AS author_raw,
+    nullif(regexp_extract(text, '(?i)Language:{WS}*([A-Za-z0-9_]+)', 1), '') AS language,
+    trim(regexp_extract(text, '(?i)Release Date:{WS}*([^\r\n]+?)(?:\r?\n|\[|\z)', 1), ' ') AS release_date
+  FROM versions)
+SELECT path, modified_at AS valid_from,
+  (SELECT min(moment) FROM moments m WHERE m.path = f.path AND m.moment > f.modified_at) AS valid_to, file_size, title,
+  CASE WHEN regexp_full_match(author_raw, '(?i)(?:anonymous|unknown|various|n/a|none|{WS}*)') THEN NULL ELSE author_raw END AS author,
+  language, TRY_CAST(nullif(regexp_extract(release_date, '([0-9]{{4}})', 1), '') AS INTEGER) AS release_year
+FROM fields f
+"""
+
+SHELF_SIZES = f"""
+SELECT CASE WHEN contains(path, '/') THEN regexp_replace(path, '/[^/]*$', '') ELSE '' END AS shelf,
+  count(*)::BIGINT AS books, sum(file_size)::BIGINT AS bytes
+FROM ({CURRENT_BOOKS}) WHERE text <> '' AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.') GROUP BY shelf
+"""

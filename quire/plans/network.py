@@ -114,7 +114,11 @@ class NetworkReport:
 
 def analyse_network(books: DataFrame, years: int = YEARS) -> NetworkReport:
     """Extract authors once and derive the edges and every report from them."""
-    authors = au.book_authors(books).persist(StorageLevel.MEMORY_AND_DISK)
+    return network_reports(au.book_authors(books).persist(StorageLevel.MEMORY_AND_DISK), years)
+
+
+def network_reports(authors: DataFrame, years: int = YEARS) -> NetworkReport:
+    """The edges and every report on extracted authors, which they read several times."""
     first_years = au.author_first_year(au.authored_books(authors)).persist(StorageLevel.MEMORY_AND_DISK)
     degrees = nw.author_degrees(first_years, years)
     return NetworkReport(

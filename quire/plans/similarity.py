@@ -22,7 +22,7 @@ from quire.operators import sketches as sk
 from quire.operators import similarity as sim
 from quire.operators import tfidf as tf
 from quire.plans.inputs import books_in, loaded_books
-from quire.session import build_session, shared_folder
+from quire.session import build_session, saved, shared_folder
 from quire.sources.sinks import write_reports
 from quire.sources.tables import SIMILARITY_REQUESTS, read_table
 
@@ -210,6 +210,7 @@ def analyse_similarity(
 
     Term counts and the kept postings are persisted: the side outputs and the
     pair join all read them, and recomputing would tokenize every book again.
+    The scored pairs are stored, as two outputs read them.
     """
     counts = tf.term_counts(tf.book_terms(books)).persist(StorageLevel.MEMORY_AND_DISK)
     weights = tf.idf(tf.doc_frequency(counts), tf.book_count(books))
@@ -220,7 +221,7 @@ def analyse_similarity(
         F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm")
     )
     index = kept.join(per_book, "file_name").persist(StorageLevel.MEMORY_AND_DISK)
-    similarity = sim.cosine_similarity(index)
+    similarity = saved(sim.cosine_similarity(index))
     vectors = tf.book_vectors(index)
     return SimilarityReport(
         similarity=similarity,

@@ -9,14 +9,15 @@ from quire.plans.corpus_sql import LOADED_BOOKS
 
 _STOP_LIST = ", ".join(f"'{w}'" for w in STOP_WORDS)
 
-BOOK_BODIES = rf"""
-SELECT file_name,
+# The body of the column `text`.
+BODY = r"""
   regexp_replace(
     regexp_replace(text, '(?s)^.*?\*\*\* START OF THE OPEN SHELF[^\n]*\n', ''),
-    '(?s)\*\*\* END OF THE OPEN SHELF.*$', '') AS body
-FROM ({LOADED_BOOKS})
+    '(?s)\*\*\* END OF THE OPEN SHELF.*$', '')
 """
 
+BOOK_BODIES = f"SELECT file_name, {BODY} AS body FROM ({LOADED_BOOKS})"
+
 BOOK_TERMS = f"""
 WITH runs AS (SELECT file_name, unnest(regexp_extract_all(lower(body), '[a-z]+')) AS word FROM ({BOOK_BODIES}))
 SELECT file_name, word FROM runs WHERE length(word) >= 3 AND word NOT IN ({_STOP_LIST})

@@ -16,6 +16,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.operators import phrases
 from quire.operators import sketches as sk
 from quire.operators import wordcount as wc
 from quire.plans.inputs import line_rows
@@ -57,6 +58,11 @@ def corpus_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return wc.corpus_vocabulary(word_counts(spark, folder))
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Word pairs that stand side by side at least five times and more often than chance."""
+    return phrases.collocations(phrases.word_pairs(line_rows(spark, folder)), 5)
+
+
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct words."""
     return sk.approx_vocabulary_size(wc.raw_words(line_rows(spark, folder)))

@@ -22,3 +22,15 @@ CORPUS_VOCABULARY = f"""
 SELECT count(*)::BIGINT AS distinct_words, coalesce(sum(count), 0)::BIGINT AS total_words
 FROM ({WORD_COUNTS})
 """
+
+COLLOCATIONS = r"""
+WITH kept AS (SELECT regexp_replace(line, '[^0-9A-Za-z \t\n\x0B\f\r]', '', 'g') AS line FROM text_lines),
+cut AS (SELECT list_filter(regexp_split_to_array(line, '[ \t\n\r\f]+'), lambda w: w <> '') AS words FROM kept),
+places AS (SELECT words, unnest(range(1, len(words))) AS i FROM cut),
+pairs AS (SELECT words[i] AS first_word, words[i + 1] AS second_word, count(*) AS n FROM places GROUP BY ALL),
+totals AS (
+  SELECT *, sum(n) OVER () AS t, sum(n) OVER (PARTITION BY first_word) AS f, sum(n) OVER (PARTITION BY second_word) AS s
+  FROM pairs)
+SELECT first_word, second_word, n::BIGINT AS count, n::DOUBLE * t / (f::DOUBLE * s) AS lift
+FROM totals WHERE n >= 5 AND n * t > f * s
+"""

@@ -40,3 +40,19 @@ def read_book_folder(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return raw.select(name.alias("file_name"), F.col("value").alias("text")).where(F.col("text") != "")
+
+
+def read_book_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Read a folder tree of plain-text books as `(path, text)`, one row per file.
+
+    Paths start at the tree's root with `/` and are as on disk.  Files are found
+    and read as in `read_book_folder`.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(root)
+    top = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toUri().getRawPath()
+    raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    # Spark gives a file's address as in a URL, with the store's name in front.
+    address = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "")
+    below = F.substring(address, F.lit(len(top.rstrip("/")) + 1), F.char_length(address))
+    path = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return raw.select(path.alias("path"), F.col("value").alias("text")).where(F.col("text") != "")

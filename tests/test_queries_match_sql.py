@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.plans import corpus, corpus_sql, network, network_sql, similarity, similarity_sql
-from quire.plans import wordcount, wordcount_sql
+from quire.plans import catalogue, catalogue_sql, discovery, discovery_sql, folder, folder_sql, wordcount, wordcount_sql
 from tests.oracle import assert_matches
 
 CASES = [
@@ -67,6 +67,15 @@ CASES = [
     (network.top_total_degree, network_sql.TOP_TOTAL_DEGREE),
     (network.top_in_degree, network_sql.TOP_IN_DEGREE),
     (network.top_out_degree, network_sql.TOP_OUT_DEGREE),
+    (wordcount.collocations, wordcount_sql.COLLOCATIONS),
+    (discovery.search_books, discovery_sql.SEARCH_BOOKS),
+    (discovery.quotations, discovery_sql.QUOTATIONS),
+    (discovery.author_collaborations, discovery_sql.AUTHOR_COLLABORATIONS),
+    (discovery.author_suggestions, discovery_sql.AUTHOR_SUGGESTIONS),
+    (discovery.likely_influences, discovery_sql.LIKELY_INFLUENCES),
+    (folder.book_history, folder_sql.BOOK_HISTORY),
+    (folder.shelf_sizes, folder_sql.SHELF_SIZES),
+    (catalogue.book_catalogue_job, catalogue_sql.BOOK_CATALOGUE),
 ]
 
 
@@ -77,8 +86,8 @@ def _folders(root):
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, data_root, query, sql):
-    for folder in _folders(data_root):
-        assert_matches(query(spark, folder), folder, sql)
+    for path in _folders(data_root):
+        assert_matches(query(spark, path), path, sql)
 
 
 def test_book_vectors_flatten_to_top_terms(spark, medium):
@@ -90,8 +99,6 @@ def test_book_vectors_flatten_to_top_terms(spark, medium):
 
 
 def test_folder_queries_match_sql(spark, data_root):
-    from quire.plans import folder, folder_sql
-
     for name in ("sf0.01", "odd"):
         path = os.path.join(data_root, name)
         if not os.path.isdir(path):
