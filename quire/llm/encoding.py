@@ -8,9 +8,11 @@ and keeps the ids of each distinct cut piece it has seen.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ from quire.llm.word_hashes import text_slices
 #: Text that is encoded at once; the more, the fewer look-ups of repeated pieces.
 SLICE_BYTES = 1 << 22
 
+#: Pieces that are encoded in one call, whose results take far more memory than their ids.
+CALL_PIECES = 20_000
+
 #: A space between white space, or between white space and the text's end, where pre-tokens can reach across a cut.
 WIDE_GAP = r"[\s\x0b\x1c-\x1f\x{85}\pZ] (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
 
@@ -31,18 +36,25 @@ def tokenizer_file(name: str) -> str:
 
 
 class Encoder:
-    """Encodes string columns with one tokenizer file; remembers up to `remembered` pieces."""
+    """Encodes string columns with one tokenizer file; the pieces it remembers take about `remembered_bytes`.
+
+    Ids are those that the tokenizers library gives for the whole text.  A text that
+    spells out one of the tokenizer's special tokens thus has that token's id there.
+    """
 
-    def __init__(self, path: str, remembered: int = 1_500_000):
+    def __init__(self, path: str, remembered_bytes: int = 1 << 26):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.remembered = remembered
-        self._forget()
-
-    def _forget(self) -> None:
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole_only = "|".join([WIDE_GAP, *special])
+        self.remembered_bytes = remembered_bytes
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of all pieces."""
+        self.held = 0
         self.rows: dict[str, int] = {}
         self.ids = np.empty(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
@@ -53,10 +65,14 @@ class Encoder:
         unknown = np.flatnonzero(rows < 0)
         if len(unknown):
             new = list(dict.fromkeys(pieces[i] for i in unknown.tolist()))
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            encoded = []
+            for start in range(0, len(new), CALL_PIECES):
+                some = self.tokenizer.encode_batch_fast(new[start : start + CALL_PIECES], add_special_tokens=False)
+                encoded += [np.array(e.ids, dtype=np.uint32) for e in some]
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            new_ids = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32)
-            self.ids = np.concatenate([self.ids, new_ids])
+            self.ids = np.concatenate([self.ids, *encoded])
+            # About what a string and its entry take besides the characters.
+            self.held += sum(map(len, new)) + 160 * len(new)
             ends = self.starts[-1] + np.cumsum(list(map(len, encoded)))
             self.starts = np.concatenate([self.starts, ends])
             rows[unknown] = [self.rows[pieces[i]] for i in unknown]
@@ -64,8 +80,8 @@ class Encoder:
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Store rows of all texts' pieces in order, and each text's first piece."""
-        if len(self.rows) > self.remembered:
-            self._forget()
+        if self.held > self.remembered_bytes:
+            self.forget()
         words = pc.split_pattern(texts, " ")
         firsts = words.offsets.to_numpy()[:-1].astype(np.int64)
         firsts = firsts - firsts[0]
@@ -89,7 +105,7 @@ class Encoder:
             yield row, np.concatenate([ids for ids, _ in parts]), np.concatenate([counts for _, counts in parts])
 
     def _encode_slice(self, texts: pa.Array):
-        odd = np.flatnonzero(pc.match_substring_regex(texts, WIDE_GAP).to_numpy(zero_copy_only=False))
+        odd = np.flatnonzero(pc.match_substring_regex(texts, self.whole_only).to_numpy(zero_copy_only=False))
         start = 0
         for row in [*odd.tolist(), len(texts)]:
             if row > start:
@@ -108,7 +124,15 @@ class Encoder:
         return self.ids[places], np.add.reduceat(lengths, firsts)
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """This worker's encoder; tasks that run here later find its pieces known."""
-    return Encoder(path)
+_loaded = lru_cache(maxsize=1)(Encoder)
+
+
+@contextmanager
+def encoder(path: str) -> Iterator[Callable]:
+    """`Encoder.encode` for one task; the worker keeps the tokenizer for later tasks, but no pieces."""
+    loaded = _loaded(path)
+    try:
+        yield loaded.encode
+    finally:
+        loaded.forget()
+        pa.default_memory_pool().release_unused()

@@ -83,18 +83,18 @@ def text_measures(text: Column) -> Column:
 def common_lines(
     documents: DataFrame, host: str = "source", max_share: float = 0.02, min_documents: int = 5
 ) -> DataFrame:
-    """`(doc_id, text_hash, n_chars, common)`: what each document holds of its host's common lines.
+    """`(doc_id, text_hash, common, common_words, common_chars)`: what each document holds of its host's common lines.
 
     A line is common when more than the share `max_share` of the host's different
     texts have it, and more than `min_documents` of them, so that a few pages alone
     make no rule; exact copies of one text count once.  The document with the
     smallest id keeps the line, so that nothing disappears from the collection.
-    `common` lists the numbers of the lines to remove and `common_chars` their
-    characters in words.  Only documents with such lines have a row.  A null host is a host.
+    `common` lists the numbers of the lines to remove, and `common_words` and
+    `common_chars` count their words and the characters in them.  Only documents with such lines have a row.  A null host is a host.
     """
     text = F.coalesce("text", F.lit(""))
     site = F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
-    # Only hosts where the share is the higher limit are listed, so the list is short enough to send to every task.
+    # Only hosts where the share is the higher limit are listed.
     limits = (
         documents.select(site, F.xxhash64(text).alias("text_hash"))
         .distinct()
@@ -110,7 +110,15 @@ def common_lines(
             F.posexplode(F.transform(F.split(text, "\n", -1), line_key)).alias("number", "line"),
         )
         .where(F.col("line") != "")
-        .select("doc_id", "host", "text_hash", "number", F.xxhash64("line").alias("line_hash"), F.char_length(F.translate("line", " \t\n\v\f\r", "")).alias("chars"))
+        .select(
+            "doc_id",
+            "host",
+            "text_hash",
+            "number",
+            F.xxhash64("line").alias("line_hash"),
+            F.char_length(F.translate("line", " \t\n\v\f\r", "")).alias("chars"),
+            F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+")).alias("words"),
+        )
     )
     counted = (
         lines.groupBy("host", "line_hash", "text_hash")
@@ -118,7 +126,7 @@ def common_lines(
         .groupBy("host", "line_hash")
         .agg(F.count(F.lit(1)).alias("texts"), F.min("first_doc").alias("first_doc"))
         .where(F.col("texts") > min_documents)
-        .join(F.broadcast(limits), "host", "left")
+        .join(limits, "host", "left")
         .where(F.col("limit").isNull() | (F.col("texts") > F.col("limit")))
         .select("host", "line_hash", "first_doc")
     )
@@ -126,8 +134,13 @@ def common_lines(
         lines.join(counted, ["host", "line_hash"])
         .where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("number").alias("common"), F.sum("chars").alias("common_chars"), F.count(F.lit(1)).alias("n"))
-        .select("doc_id", "text_hash", "common", (F.col("common_chars") * F.size("common") / F.col("n")).alias("common_chars"))
+        .agg(F.collect_set(F.struct("number", "words", "chars")).alias("lines"))
+        .select(
+            "doc_id",
+            "text_hash",
+            F.col("lines.number").alias("common"),
+            *[F.aggregate(f"lines.{x}", F.lit(0), lambda total, size: total + size).alias(f"common_{x}") for x in ("words", "chars")],
+        )
     )
 
 
@@ -144,26 +157,27 @@ def judge_documents(
 
     The base rule fails a text of fewer than `min_words` words, or with more
     than `max_repeated` per cent of them in repeated three-word windows.  Of
-    the others, those are rejected that keep less than the share `min_left` of
-    their characters once common lines are gone (see `common_lines`).  All input columns stay;
+    the others, those are rejected that are depleted once common lines are gone
+    (see `common_lines`): they keep fewer than `min_words` words, or less than the share
+    `min_left` of their characters.  All input columns stay;
     a column that has the name of a result is replaced.  `common` has the
     numbers of lines to remove, null if there are none.
     """
     found = common_lines(documents, host, max_share, min_documents).select(
         F.col("doc_id").alias("_doc_id"),
         F.col("text_hash").alias("_text_hash"),
-        F.col("common").alias("_common"),
-        "common_chars",
-    ).withColumnRenamed("common_chars", "_common_chars")
+        *[F.col(name).alias(f"_{name}") for name in ("common", "common_words", "common_chars")],
+    )
     measured = documents.withColumns(
         {"_measures": text_measures(F.col("text")), "_hash": F.xxhash64(F.coalesce("text", F.lit("")))}
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_hash"))
     words, repeated = F.col("_measures.n_words"), F.col("_measures.n_repeat_words")
     failed = (words < min_words) | (100 * repeated > max_repeated * words)
-    left = F.col("_measures.word_chars") - F.coalesce("_common_chars", F.lit(0))
+    chars_left = F.col("_measures.word_chars") - F.coalesce("_common_chars", F.lit(0))
+    depleted = (words - F.coalesce("_common_words", F.lit(0)) < min_words) | (chars_left < min_left * F.col("_measures.word_chars"))
     # One condition, not two: Spark would move the first below the join and measure each text again for it.
-    kept = F.when(failed, F.lit(False)).otherwise(left >= min_left * F.col("_measures.word_chars"))
+    kept = F.when(failed, F.lit(False)).otherwise(~depleted)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return (
         measured.join(found, same, "left")
@@ -175,7 +189,7 @@ def judge_documents(
                 "kept": kept,
             }
         )
-        .drop("_measures", "_hash", "_doc_id", "_text_hash", "_common", "_common_chars")
+        .drop("_measures", "_hash", "_doc_id", "_text_hash", "_common", "_common_words", "_common_chars")
     )
 
 

@@ -15,7 +15,8 @@ would form, without comparing all pairs:
 4. Where a shingle still joins several components, the sets meet in tiles of
    one shingle and neighbouring size bands, across components only.
 5. All links lie inside components by now.  To count them, each component's sets
-   are dealt into blocks, and every two blocks are compared in full.
+   are dealt into tiles by size band, and only tiles of one band or of two
+   neighbouring ones meet, so no set meets one whose size rules out a link.
 
 A pair is first tested with hashed bitmaps: each bit that only one of the two
 has set stands for a shingle the other lacks, which bounds the overlap from above.
@@ -25,7 +26,7 @@ Pairs that the bound lets through are settled by intersecting the sorted sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,10 @@ from quire.session import fresh_location, remove_folder, stored
 ID_BUCKETS = 1 << 20
 #: How many of the most frequent shingles are ranked last; it changes speed, not results.
 RANKED_SHINGLES = 50_000
-#: About how many sets, and how many shingles in all, a block has when links are counted.
-BLOCK_SETS, BLOCK_SHINGLES = 128, 1 << 20
+#: About how many sets, and how many shingles in all, a tile has of each side when links are counted.
+TILE_SETS, TILE_SHINGLES = 256, 1 << 18
+#: How many shingles a task holds at once while it makes sets.
+HELD_SHINGLES = 1 << 20
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -64,23 +67,30 @@ def _overlap_bound(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
     return min(n_a - int(np.bitwise_count(x & ~y).sum()), n_b - int(np.bitwise_count(y & ~x).sum()))
 
 
-def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
-    """`(row, shingles)` of a batch with a `text` column."""
-    texts = batch.column("text").fill_null("")
-    for start, end in text_slices(texts):
-        yield from enumerate(shingle_sets(texts.slice(start, end - start), width), start)
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Parts of batches with a `text` column, and the shingles of each of their rows.
+
+    A part has about `HELD_SHINGLES` shingles, or one long text's.
+    """
+    for batch in batches:
+        texts, first, found, held = batch.column("text").fill_null(""), 0, [], 0
+        for start, end in text_slices(texts):
+            found += shingle_sets(texts.slice(start, end - start), width)
+            held += sum(map(len, found[start - first :]))
+            if held >= HELD_SHINGLES or end == len(texts):
+                yield batch.slice(first, end - first), found
+                first, found, held = end, [], 0
 
 
 def describe_sets(documents: DataFrame, width: int) -> DataFrame:
     """`(doc_id, n_shingles, set_id, bitmap, frequent)` of each document.
 
     `frequent` holds those of its shingles that at least eight different sets
-    in the same batch of rows have.
+    in the same part of a batch have.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles for _, shingles in _sets(batch, width)]
+        for batch, found in _sets(batches, width):
             ids = [_set_id(shingles) if len(shingles) else None for shingles in found]
             different = {set_id: shingles for set_id, shingles in zip(ids, found)}
             together = np.sort(np.concatenate([*different.values(), np.empty(0, dtype=np.uint64)]))
@@ -113,9 +123,9 @@ def leading_shingles(documents: DataFrame, width: int, percent: int, frequent: l
     values, places = values[by_value], (len(values) - by_value).astype(np.int64)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for _, found in _sets(batches, width):
             seen, parts, owners, sizes, from_here = set(), [], [], [], []
-            for _, shingles in _sets(batch, width):
+            for shingles in found:
                 if not len(shingles) or (set_id := _set_id(shingles)) in seen:
                     continue
                 seen.add(set_id)
@@ -158,9 +168,9 @@ def remade_sets(wanted: DataFrame, known: DataFrame, documents: DataFrame, width
     needed[marks.to_numpy()] = True
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(needed[batch.column("bucket").to_numpy()]))
-            found = [(_set_id(shingles), shingles.tobytes()) for _, shingles in _sets(batch, width) if len(shingles)]
+        marked = (batch.filter(pa.array(needed[batch.column("bucket").to_numpy()])) for batch in batches)
+        for _, found in _sets(marked, width):
+            found = [(_set_id(shingles), shingles.tobytes()) for shingles in found if len(shingles)]
             yield pa.RecordBatch.from_pydict(
                 {
                     "set_id": pa.array([set_id for set_id, _ in found], pa.int64()),
@@ -210,6 +220,31 @@ def linked_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame, width
     return linked
 
 
+def _size_band(size: Column, percent: int) -> Column:
+    """A number for each set size; sets that link have the same or neighbouring ones."""
+    return F.floor(F.log(size) / F.lit(math.log(100 / percent)))
+
+
+def _linked_sets(left: list[int], right: list[int], found: list[np.ndarray], bitmaps: list[np.ndarray], percent: int):
+    """`(set, linked sets)` for each of the left sets: those of the right ones that it links to, itself left out."""
+    sizes = np.array([len(x) for x in found])
+    width = min(len(x) for x in bitmaps)
+    folded = np.stack([np.bitwise_or.reduce(x.reshape(-1, width)) for x in bitmaps])
+    values, places = np.unique(np.concatenate(found), return_inverse=True)
+    places = np.split(places, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(values), dtype=bool)
+    right = np.array(right)
+    for a in left:
+        missing = np.bitwise_count(folded[a] & ~folded[right]).sum(axis=1, dtype=np.int64)
+        extra = np.bitwise_count(folded[right] & ~folded[a]).sum(axis=1, dtype=np.int64)
+        bound = np.minimum(sizes[a] - missing, sizes[right] - extra)
+        possible = right[_reaches(bound, sizes[a], sizes[right], percent) & (right != a)]
+        held[places[a]] = True
+        overlap = np.array([np.count_nonzero(held[places[b]]) for b in possible], dtype=np.int64)
+        held[places[a]] = False
+        yield a, possible[_reaches(overlap, sizes[a], sizes[possible], percent)]
+
+
 def count_links(members: DataFrame, known: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """`(set_id, n_others)`: how many documents with another set each set links to.
 
@@ -218,41 +253,54 @@ def count_links(members: DataFrame, known: DataFrame, documents: DataFrame, widt
     """
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        _, low, high = (value.as_py() for value in key)
         found = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table.column("shingles")]
-        sizes, copies, block = np.array([len(x) for x in found]), *(table.column(x).to_numpy() for x in ("copies", "block"))
-        values, places = np.unique(np.concatenate(found), return_inverse=True)
-        places = np.split(places, np.cumsum(sizes)[:-1])
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        bitmaps = [np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in table.column("bitmap")]
+        copies, side = (table.column(name).to_numpy() for name in ("copies", "side"))
         linked_to = np.zeros(len(found), dtype=np.int64)
+        # Side 2 is a tile that meets itself.
+        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
         if len(left) and len(right):
-            others = np.concatenate([places[b] for b in right])
-            starts = np.cumsum(sizes[right]) - sizes[right]
-            held = np.zeros(len(values), dtype=np.int64)
-            for a in left:
-                held[places[a]] = 1
-                linked = right[_reaches(np.add.reduceat(held[others], starts), sizes[a], sizes[right], percent)]
-                held[places[a]] = 0
-                linked = linked[linked != a]
+            for a, linked in _linked_sets(left, right, found, bitmaps, percent):
                 linked_to[a] += copies[linked].sum()
-                if low != high:
+                if side[a] != 2:
                     linked_to[linked] += copies[a]
         return pa.table({"set_id": table.column("set_id"), "n_others": linked_to})
 
-    members = members.select(F.col("node").alias("set_id"), "component").join(known.select("set_id", "n", "copies"), "set_id")
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    # Most components are one block; only the others are listed and sent to every task.
-    large = members.groupBy("component").agg(blocks.alias("blocks")).where(F.col("blocks") > 1)
-    dealt = members.join(F.broadcast(large), "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    members = members.select(F.col("node").alias("set_id"), "component").join(known.drop("doc_id"), "set_id")
+    members = members.withColumn("band", _size_band(F.col("n"), percent))
+    n_sets = F.count(F.lit(1))
+    tiles = F.least(n_sets, F.ceil(F.greatest(n_sets / TILE_SETS, F.sum("n") / TILE_SHINGLES))).cast("int")
+    bands = members.groupBy("component", "band").agg(tiles.alias("tiles"))
+    smaller = bands.select("component", (F.col("band") + 1).alias("band"), F.col("tiles").alias("below"))
+    larger = bands.select("component", (F.col("band") - 1).alias("band"), F.col("tiles").alias("above"))
+    bands = bands.join(smaller, ["component", "band"], "left").join(larger, ["component", "band"], "left")
+    dealt = members.join(bands, ["component", "band"]).withColumn("tile", F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int"))
+
+    def meetings(others: str, shift: int, low: Callable, high: Callable, side: Callable) -> Column:
+        """One entry for each tile that the set's own tile meets: `low` and `high` name the two."""
+        count = F.coalesce(others, F.lit(0))
+        numbers = F.filter(F.sequence(F.lit(0), count), lambda number: number < count)
+        return F.transform(
+            numbers,
+            lambda number: F.struct(
+                (F.col("band") + shift).alias("lower_band"), F.lit(others == "tiles").alias("same_band"),
+                low(number).cast("int").alias("low"), high(number).cast("int").alias("high"), side(number).cast("int").alias("side"),
+            ),
+        )
+
+    own = F.col("tile")
+    met = F.concat(
+        meetings("tiles", 0, lambda n: F.least(n, own), lambda n: F.greatest(n, own), lambda n: F.when(n == own, 2).when(own > n, 1).otherwise(0)),
+        meetings("above", 0, lambda n: own, lambda n: n, lambda n: F.lit(0)),
+        meetings("below", -1, lambda n: n, lambda n: own, lambda n: F.lit(1)),
+    )
     texts = remade_sets(members.select("set_id"), known, documents, width)
     sets = texts.join(members.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
-    meeting = dealt.join(sets, "set_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meeting = meeting.select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "set_id", "copies", "shingles",
+    meeting = dealt.select("component", "set_id", "copies", "bitmap", F.explode(met).alias("met")).join(sets, "set_id")
+    meeting = meeting.select("component", "met.*", "set_id", "copies", "bitmap", "shingles")
+    counted = meeting.groupBy("component", "lower_band", "same_band", "low", "high").applyInArrow(
+        compare, "set_id long, n_others long"
     )
-    counted = meeting.groupBy("component", "low", "high").applyInArrow(compare, "set_id long, n_others long")
     return counted.groupBy("set_id").agg(F.sum("n_others").alias("n_others"))
 
 
@@ -310,8 +358,7 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85, with_li
             links = new if links is None else links.unionByName(new)
             found = connected_components(links)
 
-    band = F.floor(F.log(F.col("n_shingles")) / F.lit(math.log(100 / percent)))
-    tiles = split.withColumn("band", band)
+    tiles = split.withColumn("band", _size_band(F.col("n_shingles"), percent))
     left = tiles.select("shingle", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), F.col("set_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"), F.col("n_from").alias("from_a"))
     right = tiles.select("shingle", "band", F.col("set_id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"), F.col("n_from").alias("from_b"))
     # Of a linked pair's common shingles, all come from the first one on in both sets.

@@ -18,10 +18,10 @@ def encoded_lengths(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """`n_tokens` of every row's `text`; a null or empty text has none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path).encode
-        for batch in batches:
-            for _, _, counts in encode(batch.column("text")):
-                yield pa.RecordBatch.from_pydict({"n_tokens": counts})
+        with encoder(tokenizer_path) as encode:
+            for batch in batches:
+                for _, _, counts in encode(batch.column("text")):
+                    yield pa.RecordBatch.from_pydict({"n_tokens": counts})
 
     return documents.select("text").mapInArrow(count, "n_tokens long")
 

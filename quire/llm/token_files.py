@@ -61,18 +61,19 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, made = encoder(tokenizer_path).encode, TaskContext.get().partitionId(), 0
+        shard, made = TaskContext.get().partitionId(), 0
         names, counts, ids, held = [], [], [], 0
-        for batch in batches:
-            for row, some_ids, some_counts in encode(batch.column("text")):
-                names += batch.column("doc_id").slice(row, len(some_counts)).to_pylist()
-                counts += (some_counts + 1).tolist()
-                ids.append(np.insert(some_ids, np.cumsum(some_counts), end_id))
-                held += len(ids[-1])
-                if held >= CHUNK_IDS:
-                    yield chunk(shard, made, names, counts, np.concatenate(ids))
-                    made += 1
-                    names, counts, ids, held = [], [], [], 0
+        with encoder(tokenizer_path) as encode:
+            for batch in batches:
+                for row, some_ids, some_counts in encode(batch.column("text")):
+                    names += batch.column("doc_id").slice(row, len(some_counts)).to_pylist()
+                    counts += (some_counts + 1).tolist()
+                    ids.append(np.insert(some_ids, np.cumsum(some_counts), end_id))
+                    held += len(ids[-1])
+                    if held >= CHUNK_IDS:
+                        yield chunk(shard, made, names, counts, np.concatenate(ids))
+                        made += 1
+                        names, counts, ids, held = [], [], [], 0
         if names:
             yield chunk(shard, made, names, counts, np.concatenate(ids))
 

@@ -7,6 +7,7 @@ and lost tasks leave no halves behind.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -18,10 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.session import fresh_location, stored
+
 _END = "\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP = b"\x1f\x8b\x08"
 _ID = "urn:page:"
+#: Compressed bytes that are unpacked at once; at most this much of a damaged member is lost before the damage.
+_STEP = 1024
 
 RECORD_SCHEMA = (
     "file string, start long, length long, problem string, record_type string,"
@@ -42,13 +47,15 @@ def write_archives(pages: DataFrame, path: str, min_shared: int = 100, written_a
     digest, size = F.sha2(html, 256), F.octet_length(html)
     shared = (
         pages.where(size >= min_shared)
-        .groupBy(digest.alias("_shared"))
+        .groupBy(F.unhex(digest).alias("_shared"))
         .agg(F.min("page_id").alias("_first"), F.max("page_id").alias("_last"))
         .where(F.col("_first") != F.col("_last"))
         .select("_shared", "_first")
     )
+    # Once the list is written, Spark knows its size, and moves no page to join it if it is small enough to send to all tasks.
+    shared = stored(shared, fresh_location(pages.sparkSession, "shared-pages"))
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), digest.alias("digest"), size.alias("size"))
-    rows = rows.join(shared, F.col("digest") == F.col("_shared"), "left")
+    rows = rows.join(shared, F.unhex("digest") == F.col("_shared"), "left")
     again = (F.col("size") >= min_shared) & F.coalesce(F.col("page_id") != F.col("_first"), F.lit(False))
     when = (written_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -84,6 +91,16 @@ def _fields(block: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, value in pairs}
 
 
+def _matches(digest: str, payload: bytes) -> bool:
+    """Whether a payload has the digest of a header field, in hex or base 32; unknown kinds count as right."""
+    name, _, value = digest.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(name, payload).digest()
+    return value.lower().rstrip("=") in (found.hex(), base64.b32encode(found).decode().lower().rstrip("="))
+
+
 def _record(data: bytes, at: int) -> tuple[int, dict] | str:
     """The record at a place and where it ends, or what is wrong with it."""
     version = _VERSION.match(data, at)
@@ -104,8 +121,7 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
         http_head, _, payload = payload.partition(b"\r\n\r\n")
         http = _fields(http_head)
     kind = headers.get("warc-type")
-    name, _, digest = headers.get("warc-payload-digest", "").partition(":")
-    if kind != "revisit" and name == "sha256" and hashlib.sha256(payload).hexdigest() != digest:
+    if kind != "revisit" and not _matches(headers.get("warc-payload-digest", ""), payload):
         return "the payload doesn't match its digest"
     return end + 4, {"record_type": kind, "headers": headers, "http_headers": http, "payload": payload}
 
@@ -130,14 +146,19 @@ def _plain_records(data: bytes) -> Iterator[dict]:
         yield {"start": gap, "length": at - gap, "problem": problem}
 
 
-def _member(data: bytes, at: int) -> tuple[int, bytes] | str:
-    """The gzip member at a place, unpacked, and where it ends, or what is wrong with it."""
-    unpack = zlib.decompressobj(wbits=31)
-    try:
-        content = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        return str(error)
-    return (len(data) - len(unpack.unused_data), content) if unpack.eof else "the member doesn't end"
+def _member(data: bytes, at: int) -> tuple[int, bytes, str | None]:
+    """The gzip member at a place: where it ends or its damage begins, what was unpacked, and what is wrong with it."""
+    unpack, parts = zlib.decompressobj(wbits=31), []
+    while at < len(data):
+        step = data[at : at + _STEP]
+        try:
+            parts.append(unpack.decompress(step))
+        except zlib.error as error:
+            return at, b"".join(parts), str(error)
+        at += len(step) - len(unpack.unused_data)
+        if unpack.eof:
+            return at, b"".join(parts), None
+    return at, b"".join(parts), "the member doesn't end"
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -146,7 +167,9 @@ def salvage(data: bytes) -> Iterator[dict]:
     After a record that fails a check, the search goes on at the next version
     line, or at the next gzip member in an archive of compressed records.  What
     lies between is one gap: `start` and `length` in the file, and the first
-    `problem` found there.  Offsets of records in a member are the member's.
+    `problem` found there.  Offsets of records in a member are the member's.  Of a
+    damaged member, the records before the damage are kept, and the gap begins
+    where unpacking stopped.
     """
     if not data.startswith(_GZIP) and (_VERSION.match(data) or _GZIP not in data):
         yield from _plain_records(data)
@@ -154,20 +177,22 @@ def salvage(data: bytes) -> Iterator[dict]:
     at = gap = 0
     problem = None
     while at < len(data):
-        found = _member(data, at)
-        if isinstance(found, str):
-            problem = problem or found
-            at = data.find(_GZIP, at + 1)
-            at = len(data) if at < 0 else at
-            continue
-        if problem:
+        end, content, damage = _member(data, at)
+        found = list(_plain_records(content)) if damage is None else [r for r in _plain_records(content) if "problem" not in r]
+        if problem and (found or damage is None):
             yield {"start": gap, "length": at - gap, "problem": problem}
             problem = None
-        end, content = found
-        for record in _plain_records(content):
+        for record in found:
             yield record | {"start": at, "length": end - at}
-        at = gap = end
-    if problem:
+        if damage is None:
+            at = gap = end
+            continue
+        if found:
+            gap = end
+        problem = problem or damage
+        at = data.find(_GZIP, max(end, at + 1))
+        at = len(data) if at < 0 else at
+    if problem and at > gap:
         yield {"start": gap, "length": at - gap, "problem": problem}
 
 
@@ -215,7 +240,7 @@ def archived_pages(records: DataFrame) -> DataFrame:
     """
 
     def page(name: str) -> Column:
-        return F.regexp_extract(F.col("headers")[name], rf"^<{_ID}(\d+)>$", 1).try_cast("long")
+        return F.regexp_extract(F.col("headers")[name], rf"^<{_ID}(-?\d+)>$", 1).try_cast("long")
 
     whole = F.col("record_type") == "response"
     return records.where(F.col("problem").isNull()).select(

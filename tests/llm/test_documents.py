@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quire.llm import line_quality, line_runs, packing, shingle_join, string_tiling, token_counts, token_files
-from quire.llm.encoding import Encoder, tokenizer_file
+from quire.llm.encoding import tokenizer_file
 
 LONG = " ".join(f"word{i % 700} is" for i in range(6000))
 BASE = [f"w{i}" for i in range(60)]
@@ -27,6 +29,7 @@ ROWS = [
     (9, "  spaced   out   text  \n\n with gaps  "),
     (10, LONG),
     (11, "a b"),
+    (14, "quoted </s> and <|endoftext|> marks<|endoftext|> in <|startoftext|>text"),
     (12, "A B"),
     (12, "A B"),
     (None, "One long common line"),
@@ -50,8 +53,14 @@ def tokenizer(request):
     return tokenizer_file(request.param)
 
 
+@cache
+def fresh_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer as the library loads it."""
+    return Tokenizer.from_file(path)
+
+
 def _ids(path: str, text: str | None) -> list[int]:
-    return Encoder(path).tokenizer.encode(text or "", add_special_tokens=False).ids
+    return fresh_tokenizer(path).encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_files_give_all_ids_back_in_order(spark, documents, nothing, tokenizer, scratch_dir):
@@ -153,13 +162,17 @@ def test_groups_follow_all_links(spark, documents, nothing):
 
 def test_every_link_inside_a_group_counts(spark, monkeypatch):
     """Some texts of the group link to each other only through others, and some are exact copies."""
-    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 7)
+    monkeypatch.setattr(shingle_join, "TILE_SETS", 7)
     rows = [(d, " ".join(f"w{i}" for i in range(d // 2 * 2, d // 2 * 2 + 100))) for d in range(40)]
     sets = {d: _shingles(text) for d, text in rows}
     expected = {a: sum(100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) for b in sets if b != a) for a in sets}
+    rows += [(100 + d, " ".join(f"v{i}" for i in range(200 + 4 * d))) for d in range(40)]
+    sets |= {d: _shingles(text) for d, text in rows[40:]}
+    for a in range(100, 140):
+        expected[a] = sum(100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) for b in range(100, 140) if b != a)
     found = shingle_join.join_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_links for r in found} == expected
-    assert {r.component_id for r in found} == {0} and min(expected.values()) < 39
+    assert {r.component_id for r in found} == {0, 100} and min(expected.values()) < 39
 
 
 def test_reordered_passages_are_leaks(spark, nothing):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from quire.llm import chat_format, secret_scan, web_archive
 
@@ -34,14 +35,17 @@ def test_conversations_come_back_from_their_text(spark):
 
 def test_archives_store_equal_pages_once(spark, scratch_dir):
     page = "<p>é</p>" * 30
-    rows = [(3, "u3", page), (1, "u1", page), (2, None, "x"), (4, "u4", "x"), (5, "u5", None)]
+    rows = [(3, "u3", page), (1, "u1", page), (2, None, "x"), (4, "u4", "x"), (5, "u5", None), (-8, "u8", 2 * page), (-5, "u9", 2 * page)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     web_archive.write_archives(pages, f"{scratch_dir}/archive")
     found = web_archive.archived_pages(web_archive.read_archives(spark, f"{scratch_dir}/archive")).collect()
     size, digest = len(page.encode()), hashlib.sha256(page.encode()).hexdigest()
     by_id = {r.page_id: tuple(r)[1:] for r in found}
     assert by_id[1] == (size, digest, "response", None) and by_id[3] == (size, digest, "revisit", 1)
-    assert all(by_id[i][2] == "response" for i in (2, 4, 5)) and len(found) == 5
+    assert all(by_id[i][2] == "response" for i in (2, 4, 5)) and len(found) == 7
+    assert by_id[-5][2:] == ("revisit", -8)
+    web_archive.write_archives(pages.limit(0), f"{scratch_dir}/none")
+    assert web_archive.read_archives(spark, f"{scratch_dir}/none").count() == 0
 
 
 def _record(name: str) -> bytes:
@@ -66,6 +70,28 @@ def test_damaged_archives_are_salvaged(spark, scratch_dir):
     assert sum(r.length for r in rows) == len(broken)
 
 
+def test_records_before_the_damage_are_kept():
+    """One compressed member of 100 records, deliberately cut at nine tenths."""
+    records = [_record(hashlib.sha256(b"%d" % i).hexdigest()) for i in range(400)]
+    member = web_archive.compress_records([b"".join(records)])
+    found = list(web_archive.salvage(member[: len(member) * 9 // 10]))
+    assert 300 < sum("problem" not in r for r in found) < 400
+
+
+def test_digests_of_crawls_are_checked():
+    for digest, sound in (("sha1:VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N", True), ("sha1:AAAA", False), ("blake3:x", True)):
+        record = _record("a").replace(b"Content-Length", b"WARC-Payload-Digest: " + digest.encode() + b"\r\nContent-Length")
+        assert ["problem" not in r for r in web_archive.salvage(record)] == [sound]
+
+
+def test_long_archives_take_time_in_proportion():
+    """Each unpacked step looks at its own bytes only."""
+    members = web_archive.compress_records([_record("a")]) * 30_000
+    started = time.monotonic()
+    assert sum(1 for _ in web_archive.salvage(members)) == 30_000
+    assert time.monotonic() - started < 20
+
+
 def test_forest_tells_keys_from_checksums(spark):
     """All keys and checksums here are made up."""
     rows = []
