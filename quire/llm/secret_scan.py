@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from quire.llm.line_quality import bind
 from quire.session import fresh_location, remove_folder
 
-_KEY = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+#: Runs joined by dots are one candidate, as in signed web tokens.
+_KEY = r"[A-Za-z0-9+/_-]{16,}(?:\.[A-Za-z0-9+/_-]{16,})*={0,2}"
 #: What separates the parts of a word without white space, such as minified code or a URL.
 _BREAK = r"[,;&?|<>(){}\[\]]+"
 _NUMBERS = ["length", "transitions", "digit_share", "upper_share", "word_share", "slashes"]
-_WORDS = ["path", "before_2", "before_1", "after_1"]
+_WORDS = ["top_folder", "folder", "ending", "before_2", "before_1", "after_1"]
 
 
 def _letters(text: Column) -> Column:
@@ -91,6 +92,21 @@ def common_words(documents: DataFrame, n: int = 300) -> list[str]:
     return [row["word"] for row in counted.orderBy(F.desc("count"), "word").limit(n).collect()]
 
 
+def _path_parts(path: Column) -> dict[str, Column]:
+    """What files share: the first part of a path, the folder that holds the file, and the name's ending."""
+
+    def part(value: Column) -> Column:
+        return F.coalesce(value, F.lit(""))
+
+    parts = F.array_remove(F.split(F.lower(part(path.cast("string"))), "/"), "")
+    name = part(F.get(parts, F.size(parts) - 1))
+    return {
+        "top_folder": part(F.get(parts, F.lit(0))),
+        "folder": part(F.get(parts, F.size(parts) - 2)),
+        "ending": F.regexp_extract(name, r"\.([^.]*)$", 1),
+    }
+
+
 def _measured(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     candidate = F.col("candidate")
     size = F.char_length(candidate)
@@ -108,20 +124,24 @@ def _measured(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
             "upper_share": share_without("[A-Z]"),
             "word_share": share_without(longest_first, F.lower(candidate)),
             "slashes": share_without("/"),
-            "path": F.coalesce(F.col("path").cast("string"), F.lit("")),
+            **_path_parts(F.col("path")),
         }
     )
 
 
-def train(findings: DataFrame, dictionary: list[str], max_findings: int = 20_000, seed: int = 7) -> PipelineModel:
+def train(findings: DataFrame, dictionary: list[str], max_findings: int = 20_000, seed: int = 7) -> PipelineModel | None:
     """Fit the forest on at most `max_findings` labelled findings.
 
-    `findings` has `path`, `text` (the surroundings), `finding` (the
-    candidate in it) and `is_secret`.  Rows with a null among the last three are left out.
+    `findings` has `path`, `text` (the surroundings), `finding` (a part of the text)
+    and `is_secret`.  It labels the candidates that overlap with the finding.  Rows with a
+    null among the last three are left out, and so are findings without a key-like
+    run, such as short passwords.  Without any labelled candidate there is no forest.
     The measured findings are written once, so that every pass of the training reads the same rows.
     """
     spark = findings.sparkSession
-    labelled = find_candidates(findings.where(F.col("is_secret").isNotNull())).where("candidate = finding")
+    labelled = find_candidates(findings.where(F.col("is_secret").isNotNull())).where(
+        F.contains("finding", "candidate") | F.contains("candidate", F.nullif("finding", F.lit("")))
+    )
     rows = _measured(labelled.limit(max_findings), dictionary).withColumn("label", F.col("is_secret").cast("double"))
     stages = [
         FeatureHasher(inputCols=_WORDS, outputCol="words", numFeatures=256),
@@ -130,14 +150,21 @@ def train(findings: DataFrame, dictionary: list[str], max_findings: int = 20_000
     ]
     path = fresh_location(spark, "findings")
     rows.select(*_WORDS, *_NUMBERS, "label").write.parquet(path)
-    model = Pipeline(stages=stages).fit(spark.read.parquet(path))
+    measured = spark.read.parquet(path)
+    model = None if measured.isEmpty() else Pipeline(stages=stages).fit(measured)
     remove_folder(spark, path)
     return model
 
 
-def score(documents: DataFrame, model: PipelineModel, dictionary: list[str]) -> DataFrame:
-    """`(doc_id, word_number, candidate, probability)` of every candidate in `doc_id`, `path` and `text`."""
-    scored = model.transform(_measured(find_candidates(documents.select("doc_id", "path", "text")), dictionary))
+def score(documents: DataFrame, model: PipelineModel | None, dictionary: list[str]) -> DataFrame:
+    """`(doc_id, word_number, candidate, probability)` of every candidate in `doc_id`, `path` and `text`.
+
+    Without a model, no candidate has a probability.
+    """
+    measured = _measured(find_candidates(documents.select("doc_id", "path", "text")), dictionary)
+    if model is None:
+        return measured.select("doc_id", "word_number", "candidate", F.lit(None).cast("double").alias("probability"))
+    scored = model.transform(measured)
     return scored.select(
         "doc_id", "word_number", "candidate", vector_to_array("probability")[1].alias("probability")
     )
@@ -147,7 +174,8 @@ def find_secrets(documents: DataFrame, findings: DataFrame, threshold: float = 0
     """The candidates of all documents that the forest takes for secrets, with their probability.
 
     `documents` has `doc_id`, `path` and `text`.  Repeated rows each give their
-    findings, and a document without any has no row.
+    findings, and a document without any has no row.  A null text has none, and a
+    null path is one without folders.  Empty tables, of documents or of findings, give no rows.
     """
     dictionary = common_words(documents)
     model = train(findings, dictionary)

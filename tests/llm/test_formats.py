@@ -116,3 +116,19 @@ def test_every_run_of_a_word_is_a_candidate(spark):
     rows = secret_scan.find_candidates(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"))
     found = [(r.doc_id, r.word_number, r.candidate, r.before_1, r.after_1) for r in rows.collect()]
     assert found == [(1, 1, a, "id:", "n:"), (1, 1, b, "token:", "then"), (1, 5, c, "key", "end")]
+
+
+def test_dotted_tokens_and_folders_train_the_forest(spark):
+    """All tokens are made up.  Only the folder tells real ones from samples; no two files share a path."""
+    rows = []
+    for i in range(400):
+        token = ".".join(hashlib.sha1(b"%d %d" % (i, part)).hexdigest() for part in range(3))
+        folder = "config" if i % 2 else "fixtures"
+        rows.append((i, f"app{i}/{folder}/file{i}.json", f'bearer "{token}" here', f'"{token}"', i % 2))
+    findings = spark.createDataFrame(rows, "doc_id long, path string, text string, finding string, is_secret int")
+    held_out = findings.where("doc_id >= 300").select("doc_id", "path", "text")
+    found = secret_scan.find_secrets(held_out, findings.where("doc_id < 300")).collect()
+    assert {r.doc_id for r in found} == set(range(301, 400, 2))
+    assert all(r.candidate.count(".") == 2 for r in found)
+    assert secret_scan.find_secrets(held_out.limit(0), findings.limit(0)).count() == 0
+    assert secret_scan.find_secrets(held_out, findings.limit(0)).count() == 0
