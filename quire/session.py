@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -80,3 +81,13 @@ def remove_folder(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} is not in the shared folder")
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of rows that nothing refers to any more.
+
+    Spark finds them when the driver's memory is collected, which can take half an
+    hour; jobs of many steps would keep all their files until then.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
