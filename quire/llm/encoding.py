@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +50,14 @@ class Encoder:
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole_only = "|".join([WIDE_GAP, *special])
         self.remembered_bytes = remembered_bytes
-        self.forget()
+        self._forget()
 
-    def forget(self) -> None:
-        """Free the memory of all pieces."""
+    def trim(self) -> None:
+        """Forget all pieces if they take more than they may."""
+        if self.held > self.remembered_bytes:
+            self._forget()
+
+    def _forget(self) -> None:
         self.held = 0
         self.rows: dict[str, int] = {}
         self.ids = np.empty(0, dtype=np.uint32)
@@ -65,23 +69,24 @@ class Encoder:
         unknown = np.flatnonzero(rows < 0)
         if len(unknown):
             new = list(dict.fromkeys(pieces[i] for i in unknown.tolist()))
-            encoded = []
+            new_ids, lengths = [], []
             for start in range(0, len(new), CALL_PIECES):
                 some = self.tokenizer.encode_batch_fast(new[start : start + CALL_PIECES], add_special_tokens=False)
-                encoded += [np.array(e.ids, dtype=np.uint32) for e in some]
+                ids = [e.ids for e in some]
+                new_ids.append(np.fromiter(chain.from_iterable(ids), dtype=np.uint32))
+                lengths += map(len, ids)
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.ids = np.concatenate([self.ids, *encoded])
+            self.ids = np.concatenate([self.ids, *new_ids])
             # About what a string and its entry take besides the characters.
             self.held += sum(map(len, new)) + 160 * len(new)
-            ends = self.starts[-1] + np.cumsum(list(map(len, encoded)))
+            ends = self.starts[-1] + np.cumsum(lengths)
             self.starts = np.concatenate([self.starts, ends])
             rows[unknown] = [self.rows[pieces[i]] for i in unknown]
         return rows
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Store rows of all texts' pieces in order, and each text's first piece."""
-        if self.held > self.remembered_bytes:
-            self.forget()
+        self.trim()
         words = pc.split_pattern(texts, " ")
         firsts = words.offsets.to_numpy()[:-1].astype(np.int64)
         firsts = firsts - firsts[0]
@@ -129,10 +134,14 @@ _loaded = lru_cache(maxsize=1)(Encoder)
 
 @contextmanager
 def encoder(path: str) -> Iterator[Callable]:
-    """`Encoder.encode` for one task; the worker keeps the tokenizer for later tasks, but no pieces."""
+    """`Encoder.encode` for one task.
+
+    The worker keeps the tokenizer and a bounded number of pieces for later tasks, and
+    gives back what else the task has used.
+    """
     loaded = _loaded(path)
     try:
         yield loaded.encode
     finally:
-        loaded.forget()
+        loaded.trim()
         pa.default_memory_pool().release_unused()

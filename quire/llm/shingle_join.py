@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.word_hashes import mix, shingle_sets, text_slices
 from quire.operators.graphs import connected_components
-from quire.session import fresh_location, remove_folder, stored
+from quire.session import fresh_location, release_shuffles, remove_folder, stored
 
 #: Buckets of document ids among which those of candidate pairs are marked.
 ID_BUCKETS = 1 << 20
@@ -85,28 +85,30 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Re
 def describe_sets(documents: DataFrame, width: int) -> DataFrame:
     """`(doc_id, n_shingles, set_id, bitmap, frequent)` of each document.
 
-    `frequent` holds those of its shingles that at least eight different sets
-    in the same part of a batch have.
+    `frequent` lists the shingles that at least eight different sets in one part of a
+    batch have, with the number of these sets, at the part's first document.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in _sets(batches, width):
             ids = [_set_id(shingles) if len(shingles) else None for shingles in found]
             different = {set_id: shingles for set_id, shingles in zip(ids, found)}
-            together = np.sort(np.concatenate([*different.values(), np.empty(0, dtype=np.uint64)]))
-            frequent = np.unique(together[7:][together[7:] == together[: max(len(together) - 7, 0)]])
-            marks = {set_id: np.intersect1d(s, frequent, True).astype(np.int64) for set_id, s in different.items()}
+            together = np.concatenate([*different.values(), np.empty(0, dtype=np.uint64)])
+            values, counts = np.unique(together, return_counts=True)
+            shared = counts >= 8
+            marks = zip(values[shared].astype(np.int64).tolist(), counts[shared].tolist())
+            frequent = [[{"shingle": shingle, "sets": n} for shingle, n in marks], *[[]] * (len(found) - 1)]
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column("doc_id"),
                     "n_shingles": pa.array([len(shingles) for shingles in found], pa.int64()),
                     "set_id": pa.array(ids, pa.int64()),
                     "bitmap": pa.array([_bitmap(shingles) for shingles in found], pa.binary()),
-                    "frequent": pa.array([marks.pop(set_id, []) for set_id in ids], pa.list_(pa.int64())),
+                    "frequent": pa.array(frequent, pa.list_(pa.struct([("shingle", pa.int64()), ("sets", pa.int64())]))),
                 }
             )
 
-    schema = "doc_id long, n_shingles long, set_id long, bitmap binary, frequent array<long>"
+    schema = "doc_id long, n_shingles long, set_id long, bitmap binary, frequent array<struct<shingle:long,sets:long>>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
@@ -326,8 +328,8 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85, with_li
         F.count(F.lit(1)).alias("copies"),
     )
     sets = stored(sets, f"{path}/sets")
-    ranked = known.select(F.explode("frequent").alias("shingle")).groupBy("shingle").count()
-    frequent = [row[0] for row in ranked.orderBy(F.desc("count"), "shingle").limit(RANKED_SHINGLES).collect()]
+    ranked = described.select(F.inline("frequent")).groupBy("shingle").agg(F.sum("sets").alias("sets"))
+    frequent = [row[0] for row in ranked.orderBy(F.desc("sets"), "shingle").limit(RANKED_SHINGLES).collect()]
 
     leading = stored(leading_shingles(named, width, percent, frequent), f"{path}/leading")
     shared = leading.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
@@ -354,6 +356,9 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85, with_li
         new = linked_pairs(closest.select("a", "b"), sets, named, width, percent)
         n_new, number = new.count(), number + 1
         merging, n_links = 10 * n_new > n_links, n_links + n_new
+        if merging:
+            remove_folder(spark, f"{path}/split-{number - 1}")
+        release_shuffles(spark)
         if n_new:
             links = new if links is None else links.unionByName(new)
             found = connected_components(links)
