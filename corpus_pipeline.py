@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quire.llm import line_quality, line_runs, packing, shingle_join, string_tiling
 from quire.llm.encoding import tokenizer_file
 from quire.llm.queries import END_ID
-from quire.session import fresh_location, stored
+from quire.session import fresh_location, release_shuffles, stored
 
 MIN_WORDS = 50
 
@@ -57,8 +57,11 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: st
     Of rows that repeat a `doc_id` and a text, one stays.  Rows of one id with
     different texts stay or go together.
     """
+    # This stage has many steps, so the files of the stages before it, and its own, are let go early.
+    release_shuffles(spark)
     found = shingle_join.join_groups(documents, width=5, percent=80, with_links=False)
     groups = stored(found.where(F.col("doc_id").isNotNull()), fresh_location(spark, "groups"))
+    release_shuffles(spark)
     others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
     repeated = groups.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     first = documents.join(others.union(repeated), "doc_id", "left_anti")
