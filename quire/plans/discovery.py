@@ -1,4 +1,4 @@
-"""Named queries that explore the collection: word search, quotations, related words, and who wrote or influenced what.
+"""Named queries that explore the collection: word search, quotations, how words are used, and who wrote or influenced what.
 
 The search index can be kept.  Run as a program it builds one, or searches it:
 
@@ -12,9 +12,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.operators import attribution, phrases, search
+from quire.operators import attribution, phrases, search, usage
 from quire.operators import authors as au
 from quire.operators import tfidf as tf
+from quire.plans.folder import current_books
 from quire.plans.inputs import books_in, loaded_books
 from quire.plans.similarity import postings
 from quire.session import build_session, fresh_location
@@ -61,6 +62,26 @@ def likely_influences(spark: SparkSession, folder: str) -> DataFrame:
     return attribution.likely_influences(au.book_authors(loaded_books(spark, folder)), postings(spark, folder))
 
 
+def word_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word's share of the text of each release year."""
+    return usage.word_trends(loaded_books(spark, folder))
+
+
+def author_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each author uses significantly more often than the corpus does."""
+    return usage.author_keywords(loaded_books(spark, folder))
+
+
+def authorship_test(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each author's use of the 150 commonest words is to that of `10.txt`."""
+    return usage.authorship_test(loaded_books(spark, folder), "10.txt")
+
+
+def concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place where `well-known` stands in the current books, with the text around it."""
+    return usage.concordance(current_books(spark, folder), "well-known")
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3 or argv[0] not in ("index", "search"):
         print("usage: python -m quire.plans.discovery index BOOK_FOLDER INDEX_FOLDER | search INDEX_FOLDER WORDS", file=sys.stderr)

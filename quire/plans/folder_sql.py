@@ -70,3 +70,54 @@ SELECT CASE WHEN contains(path, '/') THEN regexp_replace(path, '/[^/]*$', '') EL
   count(*)::BIGINT AS books, sum(file_size)::BIGINT AS bytes
 FROM ({CURRENT_BOOKS}) WHERE text <> '' AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.') GROUP BY shelf
 """
+
+REVISION_CHANGES = r"""
+WITH versions AS (
+  SELECT *, lag(modified_at) OVER (PARTITION BY path ORDER BY modified_at) AS previous_at
+  FROM (SELECT path, modified_at, any_value(text) AS text FROM book_files GROUP BY path, modified_at)),
+cut AS (SELECT path, modified_at, string_split(text, chr(10)) AS lines FROM versions),
+lines AS (
+  SELECT path, modified_at, regexp_replace(line, '\r\z', '') AS line, count(*) AS n
+  FROM (SELECT path, modified_at, unnest(CASE WHEN lines[-1] = '' THEN lines[:-2] ELSE lines END) AS line FROM cut) GROUP BY ALL),
+now AS (SELECT v.path, v.modified_at, v.previous_at, line, n FROM versions v JOIN lines USING (path, modified_at) WHERE previous_at IS NOT NULL),
+before AS (SELECT v.path, v.modified_at, v.previous_at, line, n FROM versions v JOIN lines l ON l.path = v.path AND l.modified_at = v.previous_at)
+SELECT path, modified_at, previous_at, line, (coalesce(now.n, 0) - coalesce(before.n, 0))::BIGINT AS change
+FROM now FULL JOIN before USING (path, modified_at, previous_at, line)
+WHERE coalesce(now.n, 0) <> coalesce(before.n, 0)
+"""
+
+FOLDER_GROWTH = f"""
+WITH h AS (SELECT path, valid_from, valid_to, file_size FROM ({BOOK_HISTORY})),
+marked AS (
+  SELECT *, date_trunc('month', valid_from)::DATE AS start_month, date_trunc('month', valid_to)::DATE AS end_month,
+    EXISTS (SELECT 1 FROM h o WHERE o.path = h.path AND o.valid_to = h.valid_from) AS follows,
+    EXISTS (SELECT 1 FROM h o WHERE o.path = h.path AND o.valid_from = h.valid_to) AS followed FROM h),
+months AS (
+  SELECT unnest(generate_series(min(start_month)::TIMESTAMP, greatest(max(start_month), max(end_month))::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month
+  FROM marked)
+SELECT month,
+  count(*) FILTER (WHERE start_month = month AND NOT follows)::BIGINT AS added,
+  count(*) FILTER (WHERE start_month = month AND follows)::BIGINT AS revised,
+  count(*) FILTER (WHERE end_month = month AND NOT followed)::BIGINT AS removed,
+  count(*) FILTER (WHERE start_month <= month AND (end_month IS NULL OR end_month > month))::BIGINT AS files,
+  coalesce(sum(file_size) FILTER (WHERE start_month <= month AND (end_month IS NULL OR end_month > month)), 0)::BIGINT AS bytes
+FROM months CROSS JOIN marked GROUP BY month
+"""
+
+FOLDER_SYNC = """
+WITH held AS (
+  SELECT path, modified_at AS held_at, octet_length(encode(text)) < file_size AS cut_short
+  FROM book_files QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) = 1),
+notices AS (
+  SELECT path, event_time AS noticed_at, lower(trim(action)) = 'deleted' AS deleted FROM file_events
+  WHERE lower(trim(action)) IN ('created', 'modified', 'deleted') AND event_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY event_time DESC, event_id DESC) = 1)
+SELECT * FROM (
+  SELECT path,
+    CASE WHEN held_at IS NOT NULL AND deleted AND noticed_at > held_at THEN 'remove'
+         WHEN held_at IS NULL AND NOT deleted THEN 'fetch'
+         WHEN (NOT deleted AND noticed_at > held_at) OR cut_short THEN 'refetch' END AS action,
+    held_at, noticed_at
+  FROM held FULL JOIN notices USING (path))
+WHERE action IS NOT NULL
+"""

@@ -7,7 +7,7 @@ search, so the two state the same rule in independent ways.
 from quire.functions.text import STOP_WORDS
 from quire.plans.corpus_sql import LOADED_BOOKS
 
-_STOP_LIST = ", ".join(f"'{w}'" for w in STOP_WORDS)
+STOP_LIST = ", ".join(f"'{w}'" for w in STOP_WORDS)
 
 # The body of the column `text`.
 BODY = r"""
@@ -20,7 +20,7 @@ BOOK_BODIES = f"SELECT file_name, {BODY} AS body FROM ({LOADED_BOOKS})"
 
 BOOK_TERMS = f"""
 WITH runs AS (SELECT file_name, unnest(regexp_extract_all(lower(body), '[a-z]+')) AS word FROM ({BOOK_BODIES}))
-SELECT file_name, word FROM runs WHERE length(word) >= 3 AND word NOT IN ({_STOP_LIST})
+SELECT file_name, word FROM runs WHERE length(word) >= 3 AND word NOT IN ({STOP_LIST})
 """
 
 TERM_COUNTS = f"""

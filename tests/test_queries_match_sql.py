@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quire.plans import corpus, corpus_sql, network, network_sql, similarity, similarity_sql
 from quire.plans import catalogue, catalogue_sql, discovery, discovery_sql, folder, folder_sql, wordcount, wordcount_sql
+from quire.plans import register, register_sql
 from tests.oracle import assert_matches
 
 CASES = [
@@ -76,6 +77,13 @@ CASES = [
     (folder.book_history, folder_sql.BOOK_HISTORY),
     (folder.shelf_sizes, folder_sql.SHELF_SIZES),
     (catalogue.book_catalogue_job, catalogue_sql.BOOK_CATALOGUE),
+    (folder.revision_changes, folder_sql.REVISION_CHANGES),
+    (folder.folder_growth, folder_sql.FOLDER_GROWTH),
+    (folder.folder_sync_job, folder_sql.FOLDER_SYNC),
+    (discovery.word_trends, discovery_sql.WORD_TRENDS),
+    (discovery.author_keywords, discovery_sql.AUTHOR_KEYWORDS),
+    (discovery.authorship_test, discovery_sql.AUTHORSHIP_TEST),
+    (register.author_register_job, register_sql.AUTHOR_REGISTER),
 ]
 
 
