@@ -20,11 +20,9 @@ WHITE_SPACE = r"[ \t\n\v\f\r]+"
 def word_trends(books: DataFrame) -> DataFrame:
     """`(word, release_year, word_freq, books, share)`: each term's part of all text released in a year."""
     text = F.col("text")
-    terms = books.select(
-        "file_name",
-        header.release_year(header.release_date(text)).alias("release_year"),
-        F.explode(term_candidates(strip_boilerplate(text))).alias("word"),
-    ).where(F.col("release_year").isNotNull() & is_content_word(F.col("word")))
+    year = header.release_year(header.release_date(text))
+    dated = books.select("file_name", year.alias("release_year"), strip_boilerplate(text).alias("body")).where(F.col("release_year").isNotNull())
+    terms = dated.select("file_name", "release_year", F.explode(term_candidates(F.col("body"))).alias("word")).where(is_content_word(F.col("word")))
     by_book = terms.groupBy("word", "release_year", "file_name").agg(F.count(F.lit(1)).alias("n"))
     by_year = saved(by_book.groupBy("word", "release_year").agg(F.sum("n").alias("word_freq"), F.count(F.lit(1)).alias("books")))
     totals = by_year.groupBy("release_year").agg(F.sum("word_freq").alias("total"))
@@ -41,11 +39,14 @@ def signed_word_counts(books: DataFrame, counts_word: Column) -> DataFrame:
     the counts and no text is shuffled.
     """
     text = F.col("text")
-    signed = books.select("file_name", header.known_author(header.author_raw(text)).alias("author"), strip_boilerplate(text).alias("body"))
+    # Spark works out whatever stands beside `explode` once for each word, so all else comes before it.
+    signed = books.select(
+        "file_name", header.known_author(header.author_raw(text)).alias("author"), strip_boilerplate(text).alias("body")
+    ).withColumn("body_hash", F.sha2("body", 256))
     words = signed.select(
         "file_name",
         "author",
-        F.sha2("body", 256).alias("body_hash"),
+        "body_hash",
         F.explode(F.array_append(term_candidates(F.col("body")), F.lit(None))).alias("word"),
     ).where(F.col("word").isNull() | counts_word)
     one_text = ["file_name", "author", "body_hash"]
