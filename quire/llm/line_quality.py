@@ -102,12 +102,14 @@ def common_lines(
         .agg((max_share * F.count(F.lit(1))).alias("limit"))
         .where(F.col("limit") > min_documents)
     )
+    # Texts are hashed before they are cut: Spark works out what stands beside `posexplode` once for each line.
     lines = (
-        documents.select(
+        documents.select("doc_id", site, F.xxhash64(text).alias("text_hash"), text.alias("text"))
+        .select(
             "doc_id",
-            site,
-            F.xxhash64(text).alias("text_hash"),
-            F.posexplode(F.transform(F.split(text, "\n", -1), line_key)).alias("number", "line"),
+            "host",
+            "text_hash",
+            F.posexplode(F.transform(F.split("text", "\n", -1), line_key)).alias("number", "line"),
         )
         .where(F.col("line") != "")
         .select(

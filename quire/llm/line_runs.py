@@ -87,10 +87,14 @@ def drop_known_lines(documents: DataFrame, batches: int = 4, min_chars: int = 10
         "doc_id", [part / batches for part in range(1, batches)], 0.01
     )
     batch = reduce(lambda total, bound: total + (F.col("doc_id") > bound).cast("int"), bounds, F.lit(0))
-    lines = documents.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"),
-        F.xxhash64(text).alias("text_hash"),
-        F.posexplode(F.transform(F.split(text, "\n", -1), line_key)).alias("line_number", "line"),
+    # Texts are hashed before they are cut: Spark works out what stands beside `posexplode` once for each line.
+    hashed = documents.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text")
+    )
+    lines = hashed.select(
+        "doc_id",
+        "text_hash",
+        F.posexplode(F.transform(F.split("text", "\n", -1), line_key)).alias("line_number", "line"),
     )
     lines.where(F.char_length("line") >= min_chars).select(
         "doc_id", "text_hash", "line_number", F.xxhash64("line").alias("line_hash"), batch.alias("batch")
