@@ -20,9 +20,9 @@ from quire.session import fresh_location, release_shuffles, stored
 MIN_WORDS = 50
 
 
-def _parcelled(documents: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and `source` to work on, and the whole row as `row`, out of reach of result columns."""
-    return documents.select("doc_id", "text", "source", F.struct(*documents.columns).alias("row"))
+def _parcelled(documents: DataFrame, *needed: str) -> DataFrame:
+    """`doc_id`, `text` and other needed columns to work on, and the whole row as `row`, out of reach of result columns."""
+    return documents.select("doc_id", "text", *needed, F.struct(*documents.columns).alias("row"))
 
 
 def _unparcelled(rows: DataFrame, names: list[str], text: Column) -> DataFrame:
@@ -37,7 +37,7 @@ def apply_quality_rules(spark: SparkSession, documents: DataFrame, folder: str)
 
     Repeated rows are judged alike and all stay.
     """
-    judged = line_quality.judge_documents(_parcelled(documents), min_words=MIN_WORDS).where("kept")
+    judged = line_quality.judge_documents(_parcelled(documents, "source"), min_words=MIN_WORDS).where("kept")
     return _unparcelled(judged, documents.columns, line_quality.without_lines(F.col("text"), F.col("common")))
 
 
