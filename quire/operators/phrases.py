@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import header
 from quire.functions.text import is_content_word, strip_boilerplate, term_candidates, word_count_tokens
-from quire.operators.similarity import all_nearest_books, cosine_similarity
+from quire.operators.similarity import all_nearest_books
 from quire.operators.tfidf import top_terms
 from quire.session import fresh_location, saved, stored
 
@@ -144,5 +144,5 @@ def related_words(books: DataFrame, n: int = 5, min_count: int = 3, contexts: in
     vectors = near.select(F.col("first_word").alias("file_name"), F.col("second_word").alias("word"), F.log("lift").alias("tfidf"))
     kept = top_terms(vectors, contexts)
     length = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy("file_name")))
-    nearest = all_nearest_books(cosine_similarity(kept.withColumn("norm", length)), n)
+    nearest = all_nearest_books(kept.withColumn("norm", length), n)
     return nearest.toDF("word", "rank", "related_word", "similarity")
