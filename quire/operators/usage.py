@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import regex
@@ -30,29 +30,41 @@ def word_trends(books: DataFrame) -> DataFrame:
     return by_year.join(totals, "release_year").select("word", "release_year", "word_freq", "books", share.alias("share"))
 
 
-def signed_word_counts(books: DataFrame, counts_word: Column) -> DataFrame:
-    """`(file_name, author, word, n)`: the words of each different text, with its author or null.
+def signed_word_counts(books: DataFrame, counts_word: Callable[[Column], Column]) -> DataFrame:
+    """`(file_name, author, word, n)`: how often each word stands in the different texts of a file name and author.
 
-    `counts_word` says which values of the column `word` count.  Rows that repeat a
-    file name, author and body count once.  Each text also has a row without a
-    word.  It tells how often the text was read, so that repeats are taken out of
-    the counts and no text is shuffled.
+    `counts_word` says which words count.  Rows that repeat a file name, author and
+    body count once.  Each file name and author also has a row without a word.
+
+    Words are counted inside each row, so one row for each text is shuffled, and
+    neither the text nor its name for each of its words.
     """
     text = F.col("text")
-    # Spark works out whatever stands beside `explode` once for each word, so all else comes before it.
     signed = books.select(
         "file_name", header.known_author(header.author_raw(text)).alias("author"), strip_boilerplate(text).alias("body")
-    ).withColumn("body_hash", F.sha2("body", 256))
+    )
     words = signed.select(
         "file_name",
         "author",
-        "body_hash",
-        F.explode(F.array_append(term_candidates(F.col("body")), F.lit(None))).alias("word"),
-    ).where(F.col("word").isNull() | counts_word)
-    one_text = ["file_name", "author", "body_hash"]
-    counted = words.groupBy(*one_text, "word").agg(F.count(F.lit(1)).alias("n"))
-    reads = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy(*one_text))
-    return counted.select("file_name", "author", "word", F.call_function("div", F.col("n"), reads).alias("n"))
+        F.sha2("body", 256).alias("body_hash"),
+        F.array_sort(F.filter(term_candidates(F.col("body")), counts_word)).alias("words"),
+    )
+    # Each word's first place in the sorted words; the next word's tells how many there are.
+    first = F.transform("words", lambda word, place: F.when(~word.eqNullSafe(F.get("words", place - 1)), place))
+    placed = words.withColumn("places", F.filter(first, lambda place: place.isNotNull()))
+    counts = F.transform(
+        "places",
+        lambda place, number: F.struct(
+            F.get("words", place).alias("word"),
+            (F.coalesce(F.get("places", number + 1), F.size("words")) - place).cast("long").alias("n"),
+        ),
+    )
+    counted = placed.select("file_name", "author", "body_hash", counts.alias("counts"))
+    # Dealt by these two, a file's texts are also together when their counts are added up.
+    once = counted.repartition("file_name", "author").dropDuplicates(["file_name", "author", "body_hash"])
+    no_word = F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).cast("long").alias("n"))
+    rows = once.select("file_name", "author", F.inline(F.array_append("counts", no_word)))
+    return rows.groupBy("file_name", "author", "word").agg(F.sum("n").alias("n"))
 
 
 def author_keywords(books: DataFrame, min_score: float = 15.13) -> DataFrame:
@@ -61,7 +73,7 @@ def author_keywords(books: DataFrame, min_score: float = 15.13) -> DataFrame:
     `score` is the log-likelihood ratio of the author's use of the word against
     everyone else's.  The default, 15.13, is passed by chance once in 10,000 times.
     """
-    counts = saved(signed_word_counts(books, is_content_word(F.col("word"))).where(F.col("word").isNotNull()))
+    counts = saved(signed_word_counts(books, is_content_word).where(F.col("word").isNotNull()))
     of_word = counts.groupBy("word").agg(F.sum("n").alias("in_corpus"))
     by_author = counts.where(F.col("author").isNotNull())
     of_author = by_author.groupBy("author").agg(F.sum("n").alias("author_total"))
@@ -91,16 +103,17 @@ def authorship_test(books: DataFrame, book: str, markers: int = 150) -> DataFram
     Most authors lack some of the words.  Sums run over the words that an author
     has, and start from what an author without any would get.
     """
-    counts = signed_word_counts(books, F.col("word") != "")
-    disputed = counts.where((F.col("file_name") == book) & F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("n"))
-    disputed = saved(disputed)
-    others = counts.where((F.col("file_name") != book) & F.col("author").isNotNull())
-    by_file = saved(others.groupBy("author", "file_name", "word").agg(F.sum("n").alias("n")))
-    texts = by_file.groupBy("author").agg(
-        F.count_if(F.col("word").isNull()).alias("books"), F.sum(F.when(F.col("word").isNotNull(), F.col("n"))).alias("total")
+    counts = signed_word_counts(books, lambda word: word != "")
+    in_book = (F.col("file_name") == book).alias("in_book")
+    uses = saved(counts.groupBy(in_book, "author", "word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files")))
+    is_word = F.col("word").isNotNull()
+    disputed = saved(uses.where(F.col("in_book") & is_word).groupBy("word").agg(F.sum("n").alias("n")))
+    others = uses.where(~F.col("in_book") & F.col("author").isNotNull())
+    texts = others.groupBy("author").agg(
+        F.max(F.when(~is_word, F.col("files"))).alias("books"), F.sum(F.when(is_word, F.col("n"))).alias("total")
     )
     texts = saved(texts.where(F.col("total") > 0))
-    by_author = by_file.where(F.col("word").isNotNull()).groupBy("author", "word").agg(F.sum("n").alias("n"))
+    by_author = others.where(is_word).select("author", "word", "n")
     commonest = by_author.groupBy("word").agg(F.sum("n").alias("uses")).orderBy(F.desc("uses"), "word").limit(markers)
     shares = saved(by_author.join(commonest, "word").join(texts, "author").select("author", "word", (F.col("n") / F.col("total")).alias("share")))
 

@@ -80,6 +80,14 @@ def test_keywords_and_authorship_ignore_repeated_reads(spark):
     assert usage.author_keywords(once.limit(0)).count() == 0
 
 
+def test_word_counts_shuffle_each_text_once(spark):
+    rows = [("1.txt", _book("Ann", "sea the sea")), ("1.txt", _book("Ann", "sea the sea")), ("1.txt", _book("Ann", "sea"))]
+    counts = usage.signed_word_counts(spark.createDataFrame(rows, BOOKS), lambda word: word != "")
+    assert {r.word: r.n for r in counts.collect()} == {"sea": 3, "the": 1, None: 2}
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("Window") == 0
+    assert counts._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
 def test_shares_sum_to_one_in_each_year(spark, small):
     for row in word_trends(spark, small).groupBy("release_year").agg(F.sum("share").alias("whole")).collect():
         assert row.whole == pytest.approx(1)
