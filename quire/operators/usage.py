@@ -73,13 +73,12 @@ def author_keywords(books: DataFrame, min_score: float = 15.13) -> DataFrame:
     `score` is the log-likelihood ratio of the author's use of the word against
     everyone else's.  The default, 15.13, is passed by chance once in 10,000 times.
     """
-    counts = saved(signed_word_counts(books, is_content_word).where(F.col("word").isNotNull()))
-    of_word = counts.groupBy("word").agg(F.sum("n").alias("in_corpus"))
-    by_author = counts.where(F.col("author").isNotNull())
-    of_author = by_author.groupBy("author").agg(F.sum("n").alias("author_total"))
-    used = by_author.groupBy("author", "word", "file_name").agg(F.sum("n").alias("n"))
-    used = used.groupBy("author", "word").agg(F.sum("n").alias("word_freq"), F.count(F.lit(1)).alias("books"))
-    joined = used.join(of_author, "author").join(of_word, "word").withColumn("total", counts.agg(F.sum("n")).scalar())
+    counts = signed_word_counts(books, is_content_word).where(F.col("word").isNotNull())
+    uses = saved(counts.groupBy("author", "word").agg(F.sum("n").alias("word_freq"), F.count(F.lit(1)).alias("books")))
+    of_word = uses.groupBy("word").agg(F.sum("word_freq").alias("in_corpus"))
+    by_author = uses.where(F.col("author").isNotNull())
+    of_author = by_author.groupBy("author").agg(F.sum("word_freq").alias("author_total"))
+    joined = by_author.join(of_author, "author").join(of_word, "word").withColumn("total", uses.agg(F.sum("word_freq")).scalar())
 
     whole = "decimal(19,0)"
     a, author_total, c, total = (F.col(name) for name in ("word_freq", "author_total", "in_corpus", "total"))
