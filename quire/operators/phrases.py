@@ -117,17 +117,20 @@ def context_pairs(terms: DataFrame, reach: int = 3) -> DataFrame:
         F.transform(
             "terms",
             lambda word, place: F.transform(
-                F.slice("terms", place + 2, F.lit(reach)), lambda other: F.struct(word.alias("one"), other.alias("other"))
+                F.slice("terms", place + 2, F.lit(reach)),
+                lambda other: F.struct(F.least(word, other).alias("one"), F.greatest(word, other).alias("other")),
             ),
         )
     )
     pairs = terms.select(F.explode(later).alias("pair")).groupBy("pair.one", "pair.other").agg(F.count(F.lit(1)).alias("n"))
-    both = F.explode(F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other"))))
-    return (
-        pairs.select(both.alias("pair"), "n")
-        .groupBy(F.col("pair.one").alias("first_word"), F.col("pair.other").alias("second_word"))
-        .agg(F.sum("n").alias("count"))
-    )
+
+    def counted(first: str, second: str, count: Column) -> Column:
+        return F.struct(F.col(first).alias("first_word"), F.col(second).alias("second_word"), count.alias("count"))
+
+    # Both orders of two words have the same count, so only one of them is counted.
+    n = F.col("n")
+    both = F.array(counted("one", "other", n), counted("other", "one", n))
+    return pairs.select(F.inline(F.when(F.col("one") == F.col("other"), F.array(counted("one", "other", 2 * n))).otherwise(both)))
 
 
 def related_words(books: DataFrame, n: int = 5, min_count: int = 3, contexts: int = 100) -> DataFrame:

@@ -64,6 +64,13 @@ def test_quotations_compare_words_not_only_hashes(spark, monkeypatch):
     assert [tuple(r) for r in phrases.shared_passages(books).collect()] == expected
 
 
+def test_context_pairs_are_counted_once_for_both_orders(spark):
+    pairs = phrases.context_pairs(spark.createDataFrame([(["b", "a", "a"],), (["a", "b"],), ([],)], "terms array<string>"), 2)
+    found = {(r.first_word, r.second_word): r["count"] for r in pairs.collect()}
+    assert found == {("a", "b"): 3, ("b", "a"): 3, ("a", "a"): 2}
+    assert pairs._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
 def test_synonyms_find_each_other(spark):
     """Half of the mentions of five invented words are replaced by a second word for the same thing."""
     draw = random.Random(3)
