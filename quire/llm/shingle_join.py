@@ -12,11 +12,15 @@ would form, without comparing all pairs:
    Every set is compared with the leader that it has most of these in common
    with.  This is repeated with other leaders as long as it adds a tenth to
    the links, and costs no more than the group's size each time.
-4. Where a shingle still joins several components, the sets meet in tiles of
-   one shingle and neighbouring size bands, across components only.
+4. Where a shingle still joins several components, its sets are compared across
+   components.  The few sets of a rare shingle are paired one by one.  Those of other
+   shingles meet in tiles, and only links that join two components leave a tile, so
+   the rows don't grow with the square of a group of similar texts.
 5. All links lie inside components by now.  To count them, each component's sets
-   are dealt into tiles by size band, and only tiles of one band or of two
-   neighbouring ones meet, so no set meets one whose size rules out a link.
+   meet in tiles as well.
+
+Tiles are dealt by size band, and only tiles of one band or of two neighbouring
+ones meet, so no set meets one whose size rules out a link.
 
 A pair is first tested with hashed bitmaps: each bit that only one of the two
 has set stands for a shingle the other lacks, which bounds the overlap from above.
@@ -41,8 +45,12 @@ from quire.session import fresh_location, release_shuffles, remove_folder, store
 ID_BUCKETS = 1 << 20
 #: How many of the most frequent shingles are ranked last; it changes speed, not results.
 RANKED_SHINGLES = 50_000
-#: About how many sets, and how many shingles in all, a tile has of each side when links are counted.
+#: The most sets with one leading shingle that are paired one by one; it changes speed, not results.
+PAIRED_SETS = 16
+#: About how many sets, and how many shingles in all, a tile has of each side.
 TILE_SETS, TILE_SHINGLES = 256, 1 << 18
+#: The columns that name a tile.
+TILE = ("group", "lower_band", "same_band", "low", "high")
 #: How many shingles a task holds at once while it makes sets.
 HELD_SHINGLES = 1 << 20
 
@@ -227,56 +235,56 @@ def _size_band(size: Column, percent: int) -> Column:
     return F.floor(F.log(size) / F.lit(math.log(100 / percent)))
 
 
-def _linked_sets(left: list[int], right: list[int], found: list[np.ndarray], bitmaps: list[np.ndarray], percent: int):
-    """`(set, linked sets)` for each of the left sets: those of the right ones that it links to, itself left out."""
-    sizes = np.array([len(x) for x in found])
+def _possible_links(table: pa.Table, percent: int, labels: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """`(set, other sets)` for each set on a tile's left side: those on the right that it may link to by their bitmaps.
+
+    With `labels`, sets that have the same label when their turn comes are left out.
+    """
+    sizes, side = (table.column(name).to_numpy() for name in ("n", "side"))
+    # Side 2 is a tile that meets itself.
+    left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+    if not len(left) or not len(right):
+        return
+    bitmaps = [np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in table.column("bitmap")]
     width = min(len(x) for x in bitmaps)
     folded = np.stack([np.bitwise_or.reduce(x.reshape(-1, width)) for x in bitmaps])
-    values, places = np.unique(np.concatenate(found), return_inverse=True)
-    places = np.split(places, np.cumsum(sizes)[:-1])
-    held = np.zeros(len(values), dtype=bool)
-    right = np.array(right)
     for a in left:
         missing = np.bitwise_count(folded[a] & ~folded[right]).sum(axis=1, dtype=np.int64)
         extra = np.bitwise_count(folded[right] & ~folded[a]).sum(axis=1, dtype=np.int64)
         bound = np.minimum(sizes[a] - missing, sizes[right] - extra)
         possible = right[_reaches(bound, sizes[a], sizes[right], percent) & (right != a)]
+        yield a, possible if labels is None else possible[labels[possible] != labels[a]]
+
+
+def _linked_sets(table: pa.Table, percent: int, labels: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Those of the possible links that are links, by the sets' `shingles`."""
+    found = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table.column("shingles")]
+    sizes = np.array([len(x) for x in found])
+    values, places = np.unique(np.concatenate(found), return_inverse=True)
+    places = np.split(places, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(values), dtype=bool)
+    for a, possible in _possible_links(table, percent, labels):
         held[places[a]] = True
         overlap = np.array([np.count_nonzero(held[places[b]]) for b in possible], dtype=np.int64)
         held[places[a]] = False
         yield a, possible[_reaches(overlap, sizes[a], sizes[possible], percent)]
 
 
-def count_links(members: DataFrame, known: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """`(set_id, n_others)`: how many documents with another set each set links to.
+def _meetings(members: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The sets of each tile: every two sets of one `group` whose sizes allow a link meet in one.
 
-    `members` has `node`, a set id, and its `component`; `known` is as in `linked_pairs`,
-    with `copies`, the number of documents that have the set.
+    `members` has `group`, `set_id` and any other columns, which are kept; `known` is as in
+    `linked_pairs`.  `TILE` names a tile, and `side` is 0 or 1, or 2 if the tile meets itself.
     """
-
-    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        found = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table.column("shingles")]
-        bitmaps = [np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in table.column("bitmap")]
-        copies, side = (table.column(name).to_numpy() for name in ("copies", "side"))
-        linked_to = np.zeros(len(found), dtype=np.int64)
-        # Side 2 is a tile that meets itself.
-        left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        if len(left) and len(right):
-            for a, linked in _linked_sets(left, right, found, bitmaps, percent):
-                linked_to[a] += copies[linked].sum()
-                if side[a] != 2:
-                    linked_to[linked] += copies[a]
-        return pa.table({"set_id": table.column("set_id"), "n_others": linked_to})
-
-    members = members.select(F.col("node").alias("set_id"), "component").join(known.drop("doc_id"), "set_id")
-    members = members.withColumn("band", _size_band(F.col("n"), percent))
+    kept = [*members.columns, "n", "bitmap"]
+    members = members.join(known.select("set_id", "n", "bitmap"), "set_id").withColumn("band", _size_band(F.col("n"), percent))
     n_sets = F.count(F.lit(1))
     tiles = F.least(n_sets, F.ceil(F.greatest(n_sets / TILE_SETS, F.sum("n") / TILE_SHINGLES))).cast("int")
-    bands = members.groupBy("component", "band").agg(tiles.alias("tiles"))
-    smaller = bands.select("component", (F.col("band") + 1).alias("band"), F.col("tiles").alias("below"))
-    larger = bands.select("component", (F.col("band") - 1).alias("band"), F.col("tiles").alias("above"))
-    bands = bands.join(smaller, ["component", "band"], "left").join(larger, ["component", "band"], "left")
-    dealt = members.join(bands, ["component", "band"]).withColumn("tile", F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int"))
+    bands = members.groupBy("group", "band").agg(tiles.alias("tiles"))
+    smaller = bands.select("group", (F.col("band") + 1).alias("band"), F.col("tiles").alias("below"))
+    larger = bands.select("group", (F.col("band") - 1).alias("band"), F.col("tiles").alias("above"))
+    bands = bands.join(smaller, ["group", "band"], "left").join(larger, ["group", "band"], "left")
+    dealt = members.join(bands, ["group", "band"]).withColumn("tile", F.pmod(F.xxhash64("set_id"), F.col("tiles")).cast("int"))
 
     def meetings(others: str, shift: int, low: Callable, high: Callable, side: Callable) -> Column:
         """One entry for each tile that the set's own tile meets: `low` and `high` name the two."""
@@ -296,13 +304,68 @@ def count_links(members: DataFrame, known: DataFrame, documents: DataFrame, widt
         meetings("above", 0, lambda n: own, lambda n: n, lambda n: F.lit(0)),
         meetings("below", -1, lambda n: n, lambda n: own, lambda n: F.lit(1)),
     )
-    texts = remade_sets(members.select("set_id"), known, documents, width)
-    sets = texts.join(members.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
-    meeting = dealt.select("component", "set_id", "copies", "bitmap", F.explode(met).alias("met")).join(sets, "set_id")
-    meeting = meeting.select("component", "met.*", "set_id", "copies", "bitmap", "shingles")
-    counted = meeting.groupBy("component", "lower_band", "same_band", "low", "high").applyInArrow(
-        compare, "set_id long, n_others long"
-    )
+    return dealt.select(*kept, F.explode(met).alias("met")).select(*kept, "met.*")
+
+
+def _with_shingles(meetings: DataFrame, members: DataFrame, known: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """The sets of each tile with their `shingles`."""
+    wanted = members.select("set_id").distinct()
+    sets = remade_sets(wanted, known, documents, width).join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
+    return meetings.join(sets, "set_id")
+
+
+def joining_links(members: DataFrame, known: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links `(a, b)` that join all components of a `group` which any links between its sets join.
+
+    `members` has `group`, `set_id` and `component`; `known` is as in `linked_pairs`.  A tile
+    gives fewer links than it has sets.  Sets meet by their bitmaps first, and shingles
+    are fetched only for those that may have a link.
+    """
+
+    def choose(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        chosen = np.zeros(len(table), dtype=bool)
+        for a, possible in _possible_links(table, percent, table.column("component").to_numpy()):
+            chosen[a] |= len(possible) > 0
+            chosen[possible] = True
+        return table.select(["group", "set_id", "component"]).filter(pa.array(chosen))
+
+    def join(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        ids = table.column("set_id").to_numpy()
+        labels = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+        links = []
+        for a, linked in _linked_sets(table, percent, labels):
+            joined, first = np.unique(labels[linked], return_index=True)
+            links += [(ids[a], ids[b]) for b in linked[first]]
+            labels[np.isin(labels, joined)] = labels[a]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    path = fresh_location(documents.sparkSession, "possible-members")
+    possible = _meetings(members, known, percent).groupBy(*TILE).applyInArrow(choose, "group long, set_id long, component long")
+    possible = stored(possible.distinct(), path)
+    tiles = _with_shingles(_meetings(possible, known, percent), possible, known, documents, width)
+    return tiles.groupBy(*TILE).applyInArrow(join, "a long, b long")
+
+
+def count_links(members: DataFrame, known: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """`(set_id, n_others)`: how many documents with another set each set links to.
+
+    `members` has `node`, a set id, and its `component`; `known` is as in `linked_pairs`,
+    with `copies`, the number of documents that have the set.
+    """
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        copies, side = (table.column(name).to_numpy() for name in ("copies", "side"))
+        linked_to = np.zeros(len(table), dtype=np.int64)
+        for a, linked in _linked_sets(table, percent):
+            linked_to[a] += copies[linked].sum()
+            if side[a] != 2:
+                linked_to[linked] += copies[a]
+        return pa.table({"set_id": table.column("set_id"), "n_others": linked_to})
+
+    members = members.select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+    members = members.join(known.select("set_id", "copies"), "set_id")
+    tiles = _with_shingles(_meetings(members, known, percent), members, known, documents, width)
+    counted = tiles.groupBy(*TILE).applyInArrow(compare, "set_id long, n_others long")
     return counted.groupBy("set_id").agg(F.sum("n_others").alias("n_others"))
 
 
@@ -347,9 +410,10 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85, with_li
         several = members.groupBy("shingle").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
+            F.count(F.lit(1)).alias("n_sets"),
             F.min(F.struct(F.xxhash64("set_id", F.lit(number)), F.col("set_id").alias("leader"), "component")).alias("lead"),
         )
-        several = several.where(F.col("low") != F.col("high")).select("shingle", "lead.leader", F.col("lead.component").alias("led"))
+        several = several.where(F.col("low") != F.col("high")).select("shingle", "n_sets", "lead.leader", F.col("lead.component").alias("led"))
         split = stored(members.join(several, "shingle"), f"{path}/split-{number}")
         common = split.where(F.col("component") != F.col("led")).groupBy("leader", "set_id").count()
         closest = common.groupBy(F.col("set_id").alias("b")).agg(F.max(F.struct("count", "leader"))["leader"].alias("a"))
@@ -363,15 +427,19 @@ def join_groups(documents: DataFrame, width: int = 4, percent: int = 85, with_li
             links = new if links is None else links.unionByName(new)
             found = connected_components(links)
 
-    tiles = split.withColumn("band", _size_band(F.col("n_shingles"), percent))
-    left = tiles.select("shingle", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), F.col("set_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"), F.col("n_from").alias("from_a"))
-    right = tiles.select("shingle", "band", F.col("set_id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"), F.col("n_from").alias("from_b"))
+    few = split.where(F.col("n_sets") <= PAIRED_SETS).withColumn("band", _size_band(F.col("n_shingles"), percent))
+    left = few.select("shingle", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band"), F.col("set_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"), F.col("n_from").alias("from_a"))
+    right = few.select("shingle", "band", F.col("set_id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"), F.col("n_from").alias("from_b"))
     # Of a linked pair's common shingles, all come from the first one on in both sets.
     across = left.join(right, ["shingle", "band"]).where(
         (F.col("component_a") < F.col("component_b"))
         & _reaches(F.least("from_a", "from_b"), F.col("n_a"), F.col("n_b"), percent)
     )
     more = linked_pairs(across.select("a", "b").distinct(), sets, named, width, percent)
+    # Shingles with one leader mostly have the same sets, which then meet once for all of them.
+    many = split.where(F.col("n_sets") > PAIRED_SETS).select(F.col("leader").alias("group"), "set_id", "component").distinct()
+    joined = joining_links(many, sets, named, width, percent)
+    more = more.unionByName(stored(joined, f"{path}/joined"))
     if not more.isEmpty():
         found = connected_components(more if links is None else links.unionByName(more))
 

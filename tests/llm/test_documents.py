@@ -175,6 +175,24 @@ def test_every_link_inside_a_group_counts(spark, monkeypatch):
     assert {r.component_id for r in found} == {0, 100} and min(expected.values()) < 39
 
 
+def test_similar_texts_without_links_are_not_paired_one_by_one(spark, monkeypatch):
+    """All texts share most words, but only each of the last five is linked, to the one 45 places before it."""
+    monkeypatch.setattr(shingle_join, "TILE_SETS", 20)
+    compared, linked_pairs = [], shingle_join.linked_pairs
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return linked_pairs(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "linked_pairs", counted)
+    texts = [[f"own{d}" if (i + 3 * d) % 20 == 0 else f"w{i}" for i in range(120)] for d in range(50)]
+    texts[45:] = [[*texts[d], "end"] for d in range(5)]
+    rows = [(d, " ".join(words)) for d, words in enumerate(texts)]
+    found = shingle_join.join_groups(spark.createDataFrame(rows, "doc_id long, text string"), with_links=False).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: d - 45 if d >= 45 else d for d in range(50)}
+    assert max(compared) <= 2 * len(rows)
+
+
 def test_reordered_passages_are_leaks(spark, nothing):
     item = [f"t{i}" for i in range(30)]
     moved = ["x", *item[20:], "y", *item[:10], "z", *item[10:20]]
