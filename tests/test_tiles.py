@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from quire.operators import graphs, similarity
+from quire.operators import graphs, similarity, tfidf
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +68,9 @@ def test_best_pairs_and_nearest_books_break_ties_by_name(postings, books, scores
         others = {(b if a == book else a): score for (a, b), score in scores.items() if book in (a, b)}
         expected |= {(book, i): other for i, (other, _) in enumerate(sorted(others.items(), key=order)[:3], 1)}
     assert nearest == expected
+
+
+def test_terms_are_only_shuffled_by_book_if_words_are_few(spark):
+    books = spark.createDataFrame([("a.txt", "old clock, old tower"), ("b.txt", "the clock")], "file_name string, text string")
+    plan = tfidf.weighted_terms(books)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(file_name" in plan and "Exchange hashpartitioning(word" not in plan
