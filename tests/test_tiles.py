@@ -7,8 +7,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from quire.operators import graphs, similarity, tfidf
+from quire.operators import graphs, similarity, tfidf, tiles
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +71,17 @@ def test_best_pairs_and_nearest_books_break_ties_by_name(postings, books, scores
     assert nearest == expected
 
 
+def test_few_queries_meet_the_index_in_few_copies(spark, monkeypatch):
+    # The vectors are made up for the test.
+    books = spark.range(20_480).select(
+        F.col("id").cast("string").alias("file_name"), F.array("id").alias("words"), F.array(F.lit(1.0)).alias("weights"),
+        F.col("id").cast("string").alias("label"), F.lit(0).alias("year"),
+    )
+    asked = books.limit(2_048).drop("year").withColumns({name: F.lit(n) for name, n in (("depth", 1), ("first_year", 0), ("last_year", 0))})
+    monkeypatch.setattr(tiles, "_compared", lambda rows, *_: rows)
+    assert tiles.nearest(asked, books).where("side = 1").count() <= 2 * 20_480
+
+
 def test_terms_are_only_shuffled_by_book_if_words_are_few(spark):
     books = spark.createDataFrame([("a.txt", "old clock, old tower"), ("b.txt", "the clock")], "file_name string, text string")
     plan = tfidf.weighted_terms(books)._jdf.queryExecution().executedPlan().toString()
