@@ -35,6 +35,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_bytes(pieces: list[str]) -> int:
+    """About what these strings and their entries take."""
+    return sum(map(len, pieces)) + 160 * len(pieces)
+
+
 class Encoder:
     """Encodes string columns with one tokenizer file; the pieces it remembers take about `remembered_bytes`.
 
@@ -53,12 +58,24 @@ class Encoder:
         self._forget()
 
     def trim(self) -> None:
-        """Forget all pieces if they take more than they may."""
-        if self.held > self.remembered_bytes:
-            self._forget()
+        """If the pieces take more than they may, forget those that were not met again, or all if the rest is over half of that."""
+        if self.held <= self.remembered_bytes:
+            return
+        kept = np.flatnonzero(self.met_again)
+        pieces = list(self.rows)
+        pieces = [pieces[row] for row in kept.tolist()]
+        starts, lengths = self.starts[kept], np.diff(self.starts)[kept]
+        ends = np.cumsum(lengths)
+        ids = self.ids[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())]
+        self._forget()
+        held = _held_bytes(pieces)
+        if held <= self.remembered_bytes // 2:
+            self.rows, self.ids, self.held = dict(zip(pieces, range(len(pieces)))), ids, held
+            self.starts, self.met_again = np.concatenate([[0], ends]), np.zeros(len(pieces), dtype=bool)
 
     def _forget(self) -> None:
         self.held = 0
+        self.met_again = np.empty(0, dtype=bool)
         self.rows: dict[str, int] = {}
         self.ids = np.empty(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
@@ -67,6 +84,7 @@ class Encoder:
         """Row of each piece in the store of known ids; encodes the unknown ones."""
         rows = np.fromiter(map(self.rows.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
         unknown = np.flatnonzero(rows < 0)
+        self.met_again[rows[rows >= 0]] = True
         if len(unknown):
             new = list(dict.fromkeys(pieces[i] for i in unknown.tolist()))
             new_ids, lengths = [], []
@@ -77,8 +95,8 @@ class Encoder:
                 lengths += map(len, ids)
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             self.ids = np.concatenate([self.ids, *new_ids])
-            # About what a string and its entry take besides the characters.
-            self.held += sum(map(len, new)) + 160 * len(new)
+            self.met_again = np.concatenate([self.met_again, np.zeros(len(new), dtype=bool)])
+            self.held += _held_bytes(new)
             ends = self.starts[-1] + np.cumsum(lengths)
             self.starts = np.concatenate([self.starts, ends])
             rows[unknown] = [self.rows[pieces[i]] for i in unknown]

@@ -8,12 +8,13 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quire.llm import line_quality, line_runs, packing, shingle_join, string_tiling, token_counts, token_files
-from quire.llm.encoding import tokenizer_file
+from quire.llm.encoding import Encoder, tokenizer_file
 
 LONG = " ".join(f"word{i % 700} is" for i in range(6000))
 BASE = [f"w{i}" for i in range(60)]
@@ -239,3 +240,13 @@ def test_byte_planes_round_trip():
     for size in (0, 1, token_files.BLOCK_IDS + 3):
         ids = np.arange(size, dtype=np.uint32) * 65_537
         assert zlib.crc32(token_files.from_planes(token_files.to_planes(ids)).tobytes()) == zlib.crc32(ids.tobytes())
+
+
+def test_a_full_encoder_keeps_the_pieces_it_met_again(tokenizer):
+    encoder, whole = Encoder(tokenizer, remembered_bytes=20_000), Tokenizer.from_file(tokenizer)
+    for part in range(6):
+        text = "the old clock " + " ".join(f"w{part}x{i}" for i in range(60))
+        (_, ids, _), = encoder.encode(pa.array([text]))
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    encoder.trim()
+    assert encoder.held <= 20_000 and " clock" in encoder.rows and " w0x1" not in encoder.rows
